@@ -10,11 +10,20 @@ needs no model, and it is deterministic on every executor.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from talefinder.functions.text import NON_WS_CLASS
 
+# The presence-vector function runs on executors without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 DEFAULT_DIM = 1024
 
@@ -35,16 +44,27 @@ def token_bucket(token: Column, dim: int = DEFAULT_DIM) -> Column:
 
 def token_buckets(text: Column | str, dim: int = DEFAULT_DIM) -> Column:
     """Distinct occupied buckets of a text, ascending; empty without tokens."""
-    return F.array_sort(F.array_distinct(F.transform(tokens(text), lambda t: token_bucket(t, dim))))
+    distinct_tokens = F.array_distinct(tokens(text))
+    return F.array_sort(F.array_distinct(F.transform(distinct_tokens, lambda t: token_bucket(t, dim))))
 
 
 def presence_vector(buckets: Column | str, dim: int = DEFAULT_DIM) -> Column:
-    """A ``dim``-long float array with 1.0 at each occupied bucket."""
-    b = _col(buckets)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)),
-        lambda i: F.when(F.array_contains(b, i), F.lit(1.0)).otherwise(F.lit(0.0)).cast("float"),
-    )
+    """A ``dim``-long float array with 1.0 at each occupied bucket.
+
+    Built per Arrow batch with numpy: a scatter into a zero matrix, rather
+    than ``dim`` interpreted lookups per row.
+    """
+
+    def dense(col: pd.Series) -> pd.Series:
+        m = np.zeros((len(col), dim), dtype=np.float32)
+        for i, b in enumerate(col.to_numpy()):
+            if b is not None and len(b):
+                m[i, np.asarray(b, dtype=np.int64)] = 1.0
+        out = pd.Series(list(m))
+        out[col.isna().to_numpy()] = None
+        return out
+
+    return F.pandas_udf(dense, T.ArrayType(T.FloatType()))(_col(buckets))
 
 
 def word_windows(text: Column | str, size: int = 128, overlap: int = 32) -> Column:

@@ -6,6 +6,8 @@ the schema, so a scan never infers it and column pruning reaches the files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -106,8 +108,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a table's Parquet files as a stream of appended rows."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "3650d")
+    """Read a table's Parquet data under ``root`` as a stream of appended files.
+
+    The table is ``<name>.parquet``: a file, or a folder of part files.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    local = path.removeprefix("file:")
+    if local.startswith("/") and os.path.isfile(local):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.option("recursiveFileLookup", "true").parquet(path)
