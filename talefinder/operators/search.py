@@ -131,7 +131,7 @@ def answer_one(spark: SparkSession, text: str, changes: DataFrame, k: int = TOP_
     items = _text_items(rows, dim)
     ranked = _ranked(_text_queries(q, dim), items, k, per_file=False, mode="presence", dim=dim, item_block_rows=8192)
     out = with_display(ranked.select("rank", "filename", "score"), rows)
-    return out.select("rank", "filename", "score", "heading", "snippet")
+    return out.select("rank", "filename", "score", "heading", "snippet").orderBy("rank")
 
 
 def recall_at_k(requests: DataFrame, changes: DataFrame, hits: DataFrame, min_words: int = RECALL_MIN_WORDS) -> DataFrame:

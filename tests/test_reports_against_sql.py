@@ -9,7 +9,7 @@ import pytest
 from talefinder.plans import reports
 from talefinder.plans import reports_sql as Q
 
-from .conftest import bag, duck
+from tests.conftest import bag, duck
 
 CASES = [
     ("strip_whitespace", Q.STRIP_WHITESPACE_SQL),
