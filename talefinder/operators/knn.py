@@ -161,6 +161,8 @@ def top_k_candidates(
     query_block_rows: int = 4096,
     item_block_rows: int = 65536,
     slice_rows: int = 4096,
+    cell_keys: tuple[str, ...] = (),
+    min_item_blocks: int | None = None,
 ) -> DataFrame:
     """Candidates that can reach each query's top ``k``.
 
@@ -171,6 +173,9 @@ def top_k_candidates(
     they share a bucket. With ``per_file`` an item's score is the best of its
     file's chunks and one candidate per file is kept.
 
+    ``cell_keys`` are extra columns of both sides that must be equal for a
+    query and an item to meet (an approximate search's probed lists).
+
     Returns ``qid, filename, chunk_id, score`` with raw (unrounded) scores; a
     query may have several candidates per file across cells, merged by
     :func:`rank`.
@@ -180,8 +185,8 @@ def top_k_candidates(
         qkey, ikey = F.lit(dim), F.lit(dim)
     else:
         qkey, ikey = F.size("vec"), F.size("vec")
-    q = queries.select("qid", "model", "vec").withColumn("dim", qkey)
-    it = items.select("filename", "chunk_id", "model", "vec").withColumn("dim", ikey)
+    q = queries.select("qid", "model", "vec", *cell_keys).withColumn("dim", qkey)
+    it = items.select("filename", "chunk_id", "model", "vec", *cell_keys).withColumn("dim", ikey)
     if mode != "presence":
         q = q.where(F.col("vec").isNotNull() & ~F.exists("vec", lambda x: x.isNull()))
         it = it.where(
@@ -191,7 +196,7 @@ def top_k_candidates(
     it = it.persist()
     parallel = spark.sparkContext.defaultParallelism
     n_q = _blocks(q, query_block_rows)
-    n_c = _blocks(it, item_block_rows, min_blocks=parallel)
+    n_c = _blocks(it, item_block_rows, min_blocks=parallel if min_item_blocks is None else min_item_blocks)
     qx = q.withColumn("qblock", F.pmod(F.xxhash64("qid"), F.lit(n_q)).cast("int")).withColumn(
         "cblock", F.explode(F.sequence(F.lit(0), F.lit(n_c - 1)))
     )
@@ -201,7 +206,7 @@ def top_k_candidates(
         .withColumn("qblock", F.explode(F.sequence(F.lit(0), F.lit(n_q - 1))))
         .drop("_r")
     )
-    keys = ["model", "dim", "qblock", "cblock"]
+    keys = ["model", "dim", *cell_keys, "qblock", "cblock"]
     fn = _cell_scorer(k, mode, per_file, dim, slice_rows)
     out = qx.groupBy(*keys).cogroup(ix.groupBy(*keys)).applyInPandas(fn, CANDIDATE_SCHEMA)
     return out

@@ -102,3 +102,13 @@ def answer_one_query(spark: SparkSession, root: str, question: str = DEFAULT_QUE
 
 
 __all__ = [n for n, v in list(globals().items()) if callable(v) and getattr(v, "__module__", None) == __name__ and not n.startswith("_")]
+
+
+def approximate_vector_search(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate top-5 episodes per logged request from an inverted-file index."""
+    from talefinder.operators.ann import approximate_chunk_search
+
+    return approximate_chunk_search(_t(spark, root, "search_requests"), _t(spark, root, "chunk_vectors"))
+
+
+__all__ = [n for n, v in list(globals().items()) if callable(v) and getattr(v, "__module__", None) == __name__ and not n.startswith("_")]
