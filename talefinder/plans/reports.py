@@ -86,6 +86,13 @@ def boilerplate_frequency(spark: SparkSession, root: str) -> DataFrame:
     return TR.boilerplate_frequency(_t(spark, root, "raw_transcripts"), _t(spark, root, "noise_phrases"))
 
 
+def chunk_transcripts(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw transcript split into 128-word windows overlapping by 32 words."""
+    from talefinder.operators.index import chunk_rows
+
+    return chunk_rows(_t(spark, root, "raw_transcripts"), keep=("filename", "processed_at"))
+
+
 def cleaning_shrinkage(spark: SparkSession, root: str) -> DataFrame:
     """Raw and cleaned lengths side by side, with suspicious losses flagged."""
     return TR.cleaning_shrinkage(_t(spark, root, "raw_transcripts"), _t(spark, root, "clean_changes"))

@@ -107,3 +107,25 @@ def test_presence_vector(spark):
     assert got[0] == [0.0, 1.0, 0.0, 0.0, 0.0, 1.0, 0.0, 0.0]
     assert got[1] == [0.0] * 8
     assert got[2] is None
+
+
+def test_chunk_transcripts_match_python(spark, data_dir):
+    import os
+    import re as _re
+
+    from talefinder.plans import reports
+    from talefinder.sources.tables import read_table
+
+    root = os.path.join(data_dir, "odd")
+    ws = "[" + _re.escape(TX.WHITESPACE) + "]+"
+    exp = []
+    for r in read_table(spark, root, "raw_transcripts").collect():
+        if r.transcript_text is None:
+            continue
+        w = [x for x in _re.split(ws, r.transcript_text) if x]
+        if not w:
+            continue
+        for i, s in enumerate(range(0, max(len(w) - 32, 1), 96)):
+            exp.append((r.filename, r.processed_at, i, " ".join(w[s : s + 128])))
+    got = [tuple(x) for x in reports.chunk_transcripts(spark, root).collect()]
+    assert sorted(got, key=str) == sorted(exp, key=str)
