@@ -19,7 +19,11 @@ THROTTLED = 429
 
 
 def unique_calls(calls: DataFrame) -> DataFrame:
-    """One row per ``call_id``."""
+    """One row per ``call_id``.
+
+    Copies of a call are identical rows, so filters are applied before this
+    step and reach the Parquet scan.
+    """
     return calls.dropDuplicates(["call_id"])
 
 
@@ -28,7 +32,7 @@ def _failed(status: F.Column) -> F.Column:
 
 
 def calls_per_file(calls: DataFrame) -> DataFrame:
-    c = unique_calls(calls).where(F.col("filename").isNotNull())
+    c = unique_calls(calls.where(F.col("filename").isNotNull()))
     return c.groupBy("filename", "stage").agg(
         F.count("*").alias("calls"),
         F.count(F.when(_failed(F.col("status")), 1)).alias("failures"),
@@ -47,7 +51,7 @@ def error_rates_by_day(calls: DataFrame) -> DataFrame:
 
 def latency_quantiles(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 latency per stage (values that occur in the data)."""
-    c = unique_calls(calls).where(F.col("latency_ms").isNotNull())
+    c = unique_calls(calls.where(F.col("latency_ms").isNotNull()))
     g = c.groupBy("stage").agg(
         F.count("*").alias("calls"),
         F.percentile_approx("latency_ms", [0.5, 0.9, 0.99], accuracy).alias("_q"),
@@ -68,7 +72,7 @@ def _last_status() -> F.Column:
 
 def poison_files(calls: DataFrame, min_runs: int = 3) -> DataFrame:
     """Files never transcribed successfully that failed in at least ``min_runs`` runs."""
-    c = unique_calls(calls).where((F.col("stage") == "transcribe") & F.col("filename").isNotNull())
+    c = unique_calls(calls.where((F.col("stage") == "transcribe") & F.col("filename").isNotNull()))
     g = c.groupBy("filename").agg(
         F.max((F.col("status") == OK).cast("int")).alias("_ok"),
         F.countDistinct("run_id").alias("runs_failed"),
@@ -82,7 +86,7 @@ def poison_files(calls: DataFrame, min_runs: int = 3) -> DataFrame:
 
 def rate_limit_outcomes(calls: DataFrame, backoff: list[int] = BACKOFF_SECONDS) -> DataFrame:
     """Attempts, throttling, back-off and final outcome per transcription run and file."""
-    c = unique_calls(calls).where(F.col("stage") == "transcribe")
+    c = unique_calls(calls.where(F.col("stage") == "transcribe"))
     g = c.groupBy("run_id", "filename").agg(
         F.count("*").cast("int").alias("attempts"),
         F.count(F.when(F.col("status") == THROTTLED, 1)).cast("int").alias("throttled"),
@@ -123,7 +127,7 @@ def retry_schedule_check(calls: DataFrame, backoff: list[int] = BACKOFF_SECONDS)
     A window over one (run, file) sequence holds at most a handful of calls,
     so a file that fails in every run still spreads over its runs.
     """
-    c = unique_calls(calls).where(F.col("stage") == "transcribe")
+    c = unique_calls(calls.where(F.col("stage") == "transcribe"))
     w = Window.partitionBy("run_id", "filename").orderBy("requested_at", "attempt")
     c = c.withColumn("_next_at", F.lead("requested_at").over(w)).withColumn(
         "_has_next", F.lead(F.lit(1)).over(w).isNotNull()
