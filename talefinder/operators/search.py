@@ -189,3 +189,18 @@ __all__ = [
     "vector_top_k",
     "with_display",
 ]
+
+
+def lexical_relevance(requests: DataFrame, hits: DataFrame, changes: DataFrame, threshold: float = 0.5, dim: int = DEFAULT_DIM) -> DataFrame:
+    """A model-free relevance judgement of each hit.
+
+    ``coverage`` is the share of the request's hashed tokens that the hit's
+    current transcript also holds; a hit is judged ``relevant`` when coverage
+    reaches ``threshold``. Requests are compared with their own hits only.
+    """
+    q = searchable(requests).select("query_id", token_buckets("query_text", dim).alias("_qb"))
+    d = transcript_index(changes).select("filename", token_buckets("transcript_text", dim).alias("_db"))
+    j = hits.join(q, "query_id").join(d, "filename", "left")
+    shared = F.size(F.array_intersect("_qb", F.coalesce("_db", F.array().cast("array<int>"))))
+    cov = F.when(F.size("_qb") > 0, shared / F.size("_qb")).cast("double")
+    return j.select("query_id", "rank", "filename", "score", cov.alias("coverage"), (F.coalesce(cov, F.lit(0.0)) >= threshold).alias("relevant"))

@@ -112,3 +112,13 @@ def approximate_vector_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [n for n, v in list(globals().items()) if callable(v) and getattr(v, "__module__", None) == __name__ and not n.startswith("_")]
+
+
+def semantic_search_relevance(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged request's top-5 episodes with a lexical relevance judgement."""
+    req = _t(spark, root, "search_requests")
+    hits = S.chunk_search(req, _t(spark, root, "chunk_vectors"))
+    return S.lexical_relevance(req, hits, _t(spark, root, "clean_changes"))
+
+
+__all__ = [n for n, v in list(globals().items()) if callable(v) and getattr(v, "__module__", None) == __name__ and not n.startswith("_")]

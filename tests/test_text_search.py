@@ -55,3 +55,20 @@ def test_answer_one_query_blank_and_case(spark, data_dir):
     b = [tuple(r) for r in S.answer_one(spark, "a kis mozdony", ch).collect()]
     assert a == b and 0 < len(a) <= 5
     assert [r[0] for r in a] == list(range(1, len(a) + 1))
+
+
+def test_lexical_relevance(spark):
+    import datetime as dt
+
+    from talefinder.sources.tables import CHANGE_SCHEMA
+
+    t0 = dt.datetime(2026, 2, 1)
+    # Made-up clean transcripts and search requests for the test.
+    changes = spark.createDataFrame(
+        [("a.mp3", "1", "1", "a kis mozdony a ködben", t0, "insert", 1, t0), ("b.mp3", "1", "2", "egy híd", t0, "insert", 1, t0)],
+        CHANGE_SCHEMA,
+    )
+    req = spark.createDataFrame([(1, t0, "kis mozdony", None, None)], "query_id long, asked_at timestamp, query_text string, query_embedding array<float>, model_id string")
+    hits = spark.createDataFrame([(1, 1, "a.mp3", 0.9), (1, 2, "b.mp3", 0.5), (1, 3, "gone.mp3", 0.1)], "query_id long, rank int, filename string, score double")
+    got = {r.filename: (r.coverage, r.relevant) for r in S.lexical_relevance(req, hits, changes).collect()}
+    assert got == {"a.mp3": (1.0, True), "b.mp3": (0.0, False), "gone.mp3": (0.0, False)}
