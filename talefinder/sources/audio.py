@@ -19,7 +19,7 @@ MAX_FILE_AGE = "36500d"
 
 def read_audio(
     spark: SparkSession,
-    folder: str,
+    folder: str | list[str],
     *,
     streaming: bool = False,
     max_files: int | None = None,
@@ -27,6 +27,10 @@ def read_audio(
 ) -> DataFrame:
     """Episode files under ``folder`` (sub-folders included).
 
+    ``folder`` may also be a list of file paths; then only those files are
+    opened, which is how failed files are read again without scanning the
+    whole folder.
+
     Only names ending in ``.mp3`` exactly, not starting with ``_`` or ``.``,
     with at least one byte are returned. ``max_files`` bounds the files of a
     micro-batch when streaming.
@@ -42,5 +46,5 @@ def read_audio(
         reader = reader.option("maxFileAge", MAX_FILE_AGE)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-    df = reader.load(folder)
+    df = reader.load(folder) if isinstance(folder, str) else reader.load(path=folder)
     return df.where(is_eligible_audio("path", "length"))

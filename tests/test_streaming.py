@@ -59,6 +59,23 @@ def test_transcribe_new_audio_reruns(spark, work):
     assert names == ["16_02.mp3", "Show S01E02.mp3", "late S03E04.mp3"]
 
 
+def test_failed_file_is_retried_by_path(spark, work):
+    folder = f"{work}/in"
+    _write(folder, "a S01E01.mp3", "első".encode())
+    _write(folder, "b S01E02.mp3", b"\xff\xfe")  # deliberately not UTF-8
+    tables = ingest.IngestTables.at(f"{work}/tables")
+    ck = f"{work}/ck"
+    ingest.transcribe_new_audio(spark, folder, tables, ck, Utf8Speech(), max_files=5)
+    assert [os.path.basename(r.path) for r in ingest.pending_failures(spark, tables).collect()] == ["b S01E02.mp3"]
+    _write(folder, "b S01E02.mp3", "második".encode())
+    ingest.transcribe_new_audio(spark, folder, tables, ck, Utf8Speech(), max_files=5)
+    assert sorted((r.filename, r.transcript_text) for r in tables.raw.read(spark).collect()) == [
+        ("a S01E01.mp3", "első"),
+        ("b S01E02.mp3", "második"),
+    ]
+    assert ingest.pending_failures(spark, tables).count() == 0
+
+
 def test_bounded_batches(spark, work):
     folder = f"{work}/in"
     for i in range(5):
