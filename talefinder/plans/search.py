@@ -101,9 +101,6 @@ def answer_one_query(spark: SparkSession, root: str, question: str = DEFAULT_QUE
     return S.answer_one(spark, question, _t(spark, root, "clean_changes"))
 
 
-__all__ = [n for n, v in list(globals().items()) if callable(v) and getattr(v, "__module__", None) == __name__ and not n.startswith("_")]
-
-
 def approximate_vector_search(spark: SparkSession, root: str) -> DataFrame:
     """Approximate top-5 episodes per logged request from an inverted-file index."""
     from talefinder.operators.ann import approximate_chunk_search
@@ -111,9 +108,6 @@ def approximate_vector_search(spark: SparkSession, root: str) -> DataFrame:
     return approximate_chunk_search(_t(spark, root, "search_requests"), _t(spark, root, "chunk_vectors"))
 
 
-__all__ = [n for n, v in list(globals().items()) if callable(v) and getattr(v, "__module__", None) == __name__ and not n.startswith("_")]
-
-
 def semantic_search_relevance(spark: SparkSession, root: str) -> DataFrame:
     """Each logged request's top-5 episodes with a lexical relevance judgement."""
     req = _t(spark, root, "search_requests")
