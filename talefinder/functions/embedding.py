@@ -76,14 +76,21 @@ def word_windows(text: Column | str, size: int = 128, overlap: int = 32) -> Colu
     ``step = size - overlap``. No words gives no windows; null text gives null.
     """
     step = size - overlap
-    w = F.regexp_extract_all(_col(text), F.lit(NON_WS_CLASS + "+"), F.lit(0))
-    n = F.size(w)
-    starts = F.sequence(F.lit(0), F.greatest(n - overlap - 1, F.lit(0)), F.lit(step))
-    windows = F.transform(
-        starts,
-        lambda s, i: F.struct(
-            i.cast("int").alias("chunk_id"),
-            F.array_join(F.slice(w, s + 1, size), " ").alias("chunk_text"),
-        ),
-    )
-    return F.when(n > 0, windows).otherwise(F.array())
+    words = F.regexp_extract_all(_col(text), F.lit(NON_WS_CLASS + "+"), F.lit(0))
+
+    def windows(w: Column) -> Column:
+        n = F.size(w)
+        starts = F.sequence(F.lit(0), F.greatest(n - overlap - 1, F.lit(0)), F.lit(step))
+        each = F.transform(
+            starts,
+            lambda s, i: F.struct(
+                i.cast("int").alias("chunk_id"),
+                F.array_join(F.slice(w, s + 1, size), " ").alias("chunk_text"),
+            ),
+        )
+        return F.when(n > 0, each).otherwise(F.array())
+
+    # The text is split once and the words bound to a lambda variable: an
+    # outer expression named inside a lambda is evaluated again for every
+    # element, which would split the whole text once per window.
+    return F.flatten(F.transform(F.array(words), windows))

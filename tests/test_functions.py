@@ -83,6 +83,15 @@ def test_word_windows_counts(spark, n, chunks):
         assert r.chunk_text == " ".join(words[96 * r.chunk_id : 96 * r.chunk_id + 128])
 
 
+def test_word_windows_odd_texts(spark):
+    # Null and blank texts give no windows; words split on Unicode white
+    # space (here U+3000, U+00A0 and U+001F) and nothing else.
+    texts = [None, "", " \t\n ", "a\u3000b\u00a0c\u001fd", "x-y_z,  w"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(E.word_windows("t").alias("w"))
+    got = [[(c.chunk_id, c.chunk_text) for c in r.w] for r in df.collect()]
+    assert got == [[], [], [], [(0, "a b c d")], [(0, "x-y_z, w")]]
+
+
 def _py_buckets(text: str, dim: int = 1024) -> list[int]:
     toks = re.findall(r"[^\W_]+", text.lower())
     return sorted({int(hashlib.md5(t.encode()).hexdigest()[:8], 16) % dim for t in toks})
