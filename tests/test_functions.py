@@ -83,6 +83,17 @@ def test_word_windows_counts(spark, n, chunks):
         assert r.chunk_text == " ".join(words[96 * r.chunk_id : 96 * r.chunk_id + 128])
 
 
+def test_white_space_class_is_the_listed_set(spark):
+    every = "".join(chr(c) for c in range(1, 0x10000) if not 0xD800 <= c <= 0xDFFF)
+    df = spark.createDataFrame([(every,)], "t string").select(
+        F.regexp_extract_all("t", F.lit(TX.WS_CLASS), F.lit(0)).alias("ws"),
+        F.regexp_replace("t", F.lit(TX.NON_WS_CLASS), F.lit("")).alias("kept"),
+    )
+    row = df.first()
+    assert "".join(row.ws) == TX.WHITESPACE
+    assert row.kept == TX.WHITESPACE
+
+
 def test_word_windows_odd_texts(spark):
     # Null and blank texts give no windows; words split on Unicode white
     # space (here U+3000, U+00A0 and U+001F) and nothing else.
