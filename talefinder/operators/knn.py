@@ -150,6 +150,23 @@ def _blocks(df: DataFrame, rows_per_block: int, min_blocks: int = 1) -> int:
     return max(1, min_blocks if n >= min_blocks * 64 else 1, math.ceil(n / rows_per_block))
 
 
+def item_blocks(items: DataFrame, n_blocks: int, cell_keys: tuple[str, ...] = ()) -> DataFrame:
+    """``items`` with a ``cblock`` column in ``[0, n_blocks)``.
+
+    Rows are numbered after a sort on their whole content, so a recomputed
+    partition numbers them the same way (equal rows are interchangeable) and
+    a retried task sends every item to the block it went to the first time.
+    The number spreads repeated rows of one chunk over all blocks.
+    """
+    cols = ["filename", "chunk_id", "model", "dim", *cell_keys]
+    return (
+        items.sortWithinPartitions(F.xxhash64(*cols, "vec"), *cols, "vec")
+        .withColumn("_r", F.monotonically_increasing_id())
+        .withColumn("cblock", F.pmod(F.xxhash64("filename", "chunk_id", "_r"), F.lit(n_blocks)).cast("int"))
+        .drop("_r")
+    )
+
+
 def top_k_candidates(
     queries: DataFrame,
     items: DataFrame,
@@ -200,12 +217,7 @@ def top_k_candidates(
     qx = q.withColumn("qblock", F.pmod(F.xxhash64("qid"), F.lit(n_q)).cast("int")).withColumn(
         "cblock", F.explode(F.sequence(F.lit(0), F.lit(n_c - 1)))
     )
-    ix = (
-        it.withColumn("_r", F.monotonically_increasing_id())
-        .withColumn("cblock", F.pmod(F.xxhash64("filename", "chunk_id", "_r"), F.lit(n_c)).cast("int"))
-        .withColumn("qblock", F.explode(F.sequence(F.lit(0), F.lit(n_q - 1))))
-        .drop("_r")
-    )
+    ix = item_blocks(it, n_c, cell_keys).withColumn("qblock", F.explode(F.sequence(F.lit(0), F.lit(n_q - 1))))
     keys = ["model", "dim", *cell_keys, "qblock", "cblock"]
     fn = _cell_scorer(k, mode, per_file, dim, slice_rows)
     out = qx.groupBy(*keys).cogroup(ix.groupBy(*keys)).applyInPandas(fn, CANDIDATE_SCHEMA)
