@@ -209,11 +209,14 @@ def top_k_candidates(
         it = it.where(
             F.col("vec").isNotNull() & ~F.exists("vec", lambda x: x.isNull()) & F.exists("vec", lambda x: x != 0)
         )
-    q = q.persist()
-    it = it.persist()
+    # Block counts only need the number of rows before the vector checks, an
+    # upper bound that a scan without the vector column gives; nothing is
+    # cached, and the scoring job reads each input once.
     parallel = spark.sparkContext.defaultParallelism
-    n_q = _blocks(q, query_block_rows)
-    n_c = _blocks(it, item_block_rows, min_blocks=parallel if min_item_blocks is None else min_item_blocks)
+    n_q = _blocks(queries.select("qid"), query_block_rows)
+    n_c = _blocks(
+        items.select("filename"), item_block_rows, min_blocks=parallel if min_item_blocks is None else min_item_blocks
+    )
     qx = q.withColumn("qblock", F.pmod(F.xxhash64("qid"), F.lit(n_q)).cast("int")).withColumn(
         "cblock", F.explode(F.sequence(F.lit(0), F.lit(n_c - 1)))
     )
