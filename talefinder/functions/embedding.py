@@ -73,7 +73,7 @@ def word_windows(text: Column | str, size: int = 128, overlap: int = 32) -> Colu
     Words are maximal runs of non-white-space characters. With ``n`` words,
     window ``i`` joins words ``step*i`` to ``step*i + size - 1`` with single
     spaces, for every start below ``max(n - overlap, 1)``, where
-    ``step = size - overlap``. No words gives no windows; null text gives null.
+    ``step = size - overlap``. No words, or null text, gives no windows.
     """
     step = size - overlap
     words = F.regexp_extract_all(_col(text), F.lit(NON_WS_CLASS + "+"), F.lit(0))
