@@ -72,3 +72,22 @@ def test_lexical_relevance(spark):
     hits = spark.createDataFrame([(1, 1, "a.mp3", 0.9), (1, 2, "b.mp3", 0.5), (1, 3, "gone.mp3", 0.1)], "query_id long, rank int, filename string, score double")
     got = {r.filename: (r.coverage, r.relevant) for r in S.lexical_relevance(req, hits, changes).collect()}
     assert got == {"a.mp3": (1.0, True), "b.mp3": (0.0, False), "gone.mp3": (0.0, False)}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_chunk_index_matches_python(spark, data_dir, scale):
+    import re
+
+    root = os.path.join(data_dir, scale)
+    ch = read_table(spark, root, "clean_changes")
+    ws = "[" + re.escape(WS) + "]+"
+    exp = []
+    for f, _, _, text, _ in py_latest(py_replay([tuple(x) for x in ch.collect()])):
+        if text is None:
+            continue
+        words = [w for w in re.split(ws, text) if w]
+        for i, s in enumerate(range(0, max(len(words) - 32, 1), 96) if words else []):
+            chunk = " ".join(words[s : s + 128])
+            exp.append((f, i, chunk, tuple(_py_buckets(chunk))))
+    got = [(r.filename, r.chunk_id, r.chunk_text, tuple(r.buckets)) for r in plans.chunk_index(spark, root).collect()]
+    assert sorted(got, key=str) == sorted(exp, key=str)
