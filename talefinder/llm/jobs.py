@@ -67,7 +67,7 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document, with its source's size and target."""
-    mixed = mixing.mix(_table(spark, folder, "documents"))
+    mixed = mixing.mix(_table(spark, folder, "documents"), carry=["doc_id"])
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 

@@ -52,16 +52,19 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 def mix(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-    key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 0,
+    key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 0, carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """Every row of ``docs`` as struct ``doc``, with size, source_size, target and ``copies``.
 
+    ``carry`` names the columns that ``doc`` holds, all by default; without the
+    text, only numbers are shuffled.
+
     Null sources are one source of their own. Null and blank texts have size 0;
     they are dealt copies like others but add no words. Reruns agree; equal rows
     may swap places. Columns of ``docs`` keep their names inside ``doc``.
     """
     rows = docs.select(
-        F.struct(*docs.columns).alias("doc"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+        F.struct(*(carry or docs.columns)).alias("doc"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
         F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias("draw"),
     )
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
