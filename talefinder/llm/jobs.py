@@ -73,10 +73,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's piece ids, and whether they decode to the same text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    ids = _table(spark, folder, "documents").select("doc_id", "text", pieces.encode_column("text", model).alias("piece_ids"))
-    restored = pieces.decode_column("piece_ids", model).eqNullSafe(F.col("text"))
-    return ids.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), restored.alias("restored"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    ids = pieces.with_pieces(docs, tokenizer_file("piece_bpe_32k.model"), restored="restored")
+    return ids.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,20 +14,23 @@ piece passes for each prefix, so ids equal those of the model's own encoder.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 MARK = "▁"
 #: Stands for a mark that a text itself holds, which is spelled in bytes so that it comes back; no character of its own.
 STAND_IN = "\ufdd0"
-KEPT_WORDS = 400_000
-SLICE_CHARS = 4_000_000
+CLOSING = ".,;:!?%$#&*|)]}\"'"
+KEPT_WORDS = 300_000
+SLICE_CHARS = 2_000_000
 _WORDS = re.compile(" *[^ ]+| +$")
 
 
@@ -40,9 +43,7 @@ class PieceCodec:
         plain = [i for i in range(len(pieces)) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
         self.ids = {pieces[i]: i for i in plain}
         self.model = sp
-        self.longest = max(map(len, self.ids))
-        if any("\n" in p or MARK in p.lstrip(MARK) for p in self.ids):
-            raise ValueError("the model has pieces that span words; texts can't be cut at spaces")
+        self.pairs = {p[i - 2 : i] for p in self.ids for i in range(2, len(p) + 1)}
         self.bytes_ = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.end, self.size = sp.eos_id(), len(pieces)
         self.spelled = [b""] * len(pieces)
@@ -51,9 +52,11 @@ class PieceCodec:
         for b, i in enumerate(self.bytes_):
             self.spelled[i] = bytes([b])
         self.known: dict[str, bytes] = {}
-        #: Per piece, which pieces it may follow, as far as asked.
-        self.follows: dict[str, dict[str, bool]] = {p: {} for p in self.ids}
-        self.odd: dict[str, bool] = {}
+        #: Finds pieces in a word; with each, which pieces it may follow, as far as asked.
+        self.pieces, self.follows = ahocorasick.Automaton(), [{} for _ in self.ids]
+        for p, answers in zip(self.ids, self.follows):
+            self.pieces.add_word(p, (len(p), p, answers))
+        self.pieces.make_automaton()
         self.asked = 0
         self.packed = {p: np.array([i], "<i4").tobytes() for p, i in self.ids.items()}
         self.newline = self._packed("\n")
@@ -71,41 +74,62 @@ class PieceCodec:
         """Whether the merge rules keep the two pieces apart; a line end shuts out what comes before them."""
         if self.asked > KEPT_WORDS:
             self.asked = 0
-            for answers in self.follows.values():
+            for answers in self.follows:
                 answers.clear()
         joined = self.model.encode("\n" + (before + piece).replace(MARK, " "))
         self.asked += 1
         return joined[2:] == self._ids(filter(None, (before, piece)))
 
-    def _learn(self, words: Iterable[str]) -> None:
-        """Encodes marked words, sorted so that common prefixes are walked once."""
-        follows, packed, longest, last, before = self.follows, self.packed, self.longest, [""], ""
-        for word in sorted(words):
-            shared = 0
+    def _learn(self, keys: Iterable[str]) -> None:
+        """Encodes words, sorted so that common prefixes are walked once.
+
+        A word's key is its text after the mark; one without a mark has a line end before it.
+        """
+        ends, packed, last, before = self.pieces.iter, self.packed, [""], ""
+        for key in sorted(keys):
+            word, shared = key[1:] if key[:1] == "\n" else MARK + key, 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 shared += 1
             del last[shared + 1 :]
-            for end in range(len(last), len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    if (answers := follows.get(piece)) is None:
-                        if start + 1 < end:
-                            continue
-                        answers = self.odd  # a character without a piece joins with nothing
-                    if (free := answers.get(last[start])) is None:
-                        free = answers[last[start]] = answers is self.odd or self._ask(last[start], piece)
-                    if free:
-                        break
-                last.append(piece)
+            # All pieces in the word, by their ends. A character that ends none stands alone.
+            for at, (size, piece, answers) in ends(word):
+                if at + 1 < len(last):
+                    continue
+                while len(last) <= at:
+                    last.append(word[len(last) - 1])
+                ahead = last[at + 1 - size]
+                if (free := answers.get(ahead)) is None:
+                    free = answers[ahead] = self._ask(ahead, piece)
+                if free:
+                    last.append(piece)
+            while len(last) <= len(word):
+                last.append(word[len(last) - 1])
             before, parts, end = word, [], len(word)
             while end:
                 piece = last[end]
                 parts.append(packed.get(piece) or self._packed(piece))
                 end -= len(piece)
             parts.reverse()
-            self.known[word] = b"".join(parts)
+            self.known[key] = b"".join(parts)
+
+    def _know(self, words: set[str]) -> None:
+        """Makes sure that all these words are known. Closing marks that no piece joins to a word are encoded apart."""
+        known, unknown = self.known, words - self.known.keys()
+        if len(known) + len(unknown) > KEPT_WORDS:  # words in use stay
+            known = self.known = {w: known[w] for w in words if w in known}
+        closed, open_ = [], set()
+        for word in unknown:
+            stem = word.rstrip(CLOSING)
+            if stem and stem != "\n" and len(stem) < len(word) and word[len(stem) - 1 : len(stem) + 1] not in self.pairs:
+                closed.append((word, stem, "\n" + word[len(stem) :]))
+                open_.update(closed[-1][1:])
+            else:
+                open_.add(word)
+        self._learn(open_ - known.keys())
+        for word, stem, marks in closed:
+            known[word] = known[stem] + known[marks]
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Piece ids of each text. A null or empty text has none."""
@@ -114,19 +138,19 @@ class PieceCodec:
             lines = []
             for line in (" " + text if text else "").replace(MARK, STAND_IN).split("\n"):
                 if "  " in line or line.endswith(" "):
-                    words = [w.replace(" ", MARK) for w in _WORDS.findall(line)]
+                    words = [w[1:].replace(" ", MARK) if w[0] == " " else "\n" + w for w in _WORDS.findall(line)]
                 else:
-                    first, *rest = line.split(" ")
-                    words = [first] if first else []
-                    words += [MARK + w for w in rest]
+                    words = line.split(" ")
+                    if first := words[0]:
+                        words[0] = "\n" + first
+                    else:
+                        del words[0]
                 lines.append(words)
                 new.update(words)
             cut.append(lines)
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known = {}
-        self._learn(new - self.known.keys())
+        self._know(new)
         known = self.known
-        return [np.frombuffer(self.newline.join(b"".join(map(known.__getitem__, words)) for words in lines), "<i4") for lines in cut]
+        return [np.frombuffer(self.newline.join([b"".join([known[w] for w in words]) for words in lines]), "<i4") for lines in cut]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that was encoded."""
@@ -155,17 +179,33 @@ def slices(texts: Sequence[str | None]) -> Iterable[slice]:
         yield slice(start, len(texts))
 
 
-def encode_column(text: Column | str, model: bytes) -> Column:
-    """Piece ids of a text column as an array; null stays null, empty text has an empty array."""
-
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def encode(texts: pd.Series) -> pd.Series:
-        out: list = []
-        for part in slices(texts):
-            out += [None if t is None else i for t, i in zip(texts[part], codec(model).encode(texts[part]))]
-        return pd.Series(out, dtype=object)
-
-    return encode(text)
+def with_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "piece_ids", restored: str | None = None) -> DataFrame:
+    """``docs`` with the piece ids of ``text`` in the array column ``ids``.
+
+    ``restored`` names a boolean column to add: whether the ids decode to the
+    same text. Null text has null ids (and counts as restored), empty text an
+    empty array. Columns of ``docs`` with the new names are replaced; all others
+    pass through as they are.
+    """
+    kept = docs.select([c for c in docs.columns if c == text or c not in (ids, restored)])
+    added = [StructField(ids, ArrayType(IntegerType()))] + ([StructField(restored, BooleanType())] if restored else [])
+    schema, at = StructType([*kept.schema.fields, *added]), kept.columns.index(text)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(model)
+        for batch in batches:
+            texts = batch.column(at).to_pylist()
+            for part in slices(texts):
+                some = texts[part]
+                encoded = own.encode(some)
+                bounds = np.r_[0, np.cumsum([len(e) for e in encoded])].astype(np.int32)
+                missing = pa.array([t is None for t in some])
+                columns = [*batch.slice(part.start, len(some)).columns, pa.ListArray.from_arrays(bounds, np.concatenate(encoded), mask=missing)]
+                if restored:
+                    columns.append(pa.array([own.decode(e.tolist()) == (t or "") for e, t in zip(encoded, some)]))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return kept.mapInArrow(encode, schema)
 
 
 def decode_column(ids: Column | str, model: bytes) -> Column:

@@ -95,9 +95,10 @@ def test_best_fit_takes_the_tightest_row():
 def test_pieces_equal_the_models_own(spark, texts):
     model = jobs.tokenizer_file("piece_bpe_32k.model")
     own = sentencepiece.SentencePieceProcessor(model_proto=model)
-    docs = table(spark, enumerate(texts)).select("*", pieces.encode_column("text", model).alias("ids"))
+    docs = pieces.with_pieces(table(spark, enumerate(texts)), model, ids="ids", restored="key")
+    assert docs.columns == ["doc_id", "text", "source", "n", "ids", "key"]
     for r in docs.withColumn("back", pieces.decode_column("ids", model)).collect():
-        assert r["back"] == r["text"]
+        assert r["back"] == r["text"] and r["key"]
         if r["text"] is None:
             assert r["ids"] is None
         elif pieces.MARK not in r["text"]:
