@@ -47,7 +47,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their SentencePiece ids."""
-    return docs.withColumn("piece_ids", pieces.encode_column("text", jobs.tokenizer_file("piece_bpe_32k.model")))
+    return pieces.with_pieces(docs, jobs.tokenizer_file("piece_bpe_32k.model"))
 
 
 STAGES = [
