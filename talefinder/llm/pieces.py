@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
+from talefinder.llm.batches import hand_over_few
+
 MARK = "▁"
 #: Stands for a mark that a text itself holds, which is spelled in bytes so that it comes back; no character of its own.
 STAND_IN = "\ufdd0"
@@ -187,6 +189,7 @@ def with_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "p
     empty array. Columns of ``docs`` with the new names are replaced; all others
     pass through as they are.
     """
+    hand_over_few(docs.sparkSession)
     kept = docs.select([c for c in docs.columns if c == text or c not in (ids, restored)])
     added = [StructField(ids, ArrayType(IntegerType()))] + ([StructField(restored, BooleanType())] if restored else [])
     schema, at = StructType([*kept.schema.fields, *added]), kept.columns.index(text)

@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from talefinder.llm.batches import hand_over_few
+
 WORD_BUCKETS, SHAPE_BUCKETS = 1 << 16, 1 << 10
 #: Further features: words equal to the one before, words seen earlier in the text.
 AGAIN, SEEN = WORD_BUCKETS + SHAPE_BUCKETS, WORD_BUCKETS + SHAPE_BUCKETS + 1
 FEATURES = SEEN + 1
-KEPT_WORDS = 500_000
+KEPT_WORDS = 150_000
 SHORT = 10  # words below which the labellers are silent
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -143,6 +145,7 @@ def train(docs: DataFrame, text: str = "text", sample: int = 4000, seed: int = 1
     Votes are counted over all texts. The scorer itself is fitted on about
     ``sample`` texts drawn at random, with their posterior labels.
     """
+    hand_over_few(docs.sparkSession)
     vote = F.pandas_udf(lambda texts: pd.Series([votes(t) for t in texts], dtype="int64"), LongType())
     counts = {r["votes"]: r["n"] for r in docs.select(vote(F.col(text)).alias("votes")).groupBy("votes").agg(F.count("*").alias("n")).collect()}
     if not counts:

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talefinder.llm.batches import hand_over_few
 from talefinder.session import shared_dir
 
 RUN = 256  # most suffixes in a run; runs cover contiguous bytes as long as it is below the length
@@ -159,6 +160,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     rows are copies of one another like any other texts.
     """
     shared_dir(docs.sparkSession)
+    hand_over_few(docs.sparkSession)
     if length <= RUN:
         raise ValueError(f"length must be above {RUN}")
     body = F.coalesce(text, F.lit(""))

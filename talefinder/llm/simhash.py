@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from talefinder.llm.batches import hand_over_few
 from talefinder.llm.components import connected_components, merge_labels
 from talefinder.session import shared_dir
 
@@ -201,6 +202,7 @@ def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     row; other columns of ``docs`` are not read. Empty in, empty out.
     """
     shared_dir(docs.sparkSession)
+    hand_over_few(docs.sparkSession)
     signed = docs.select(F.col(key).alias("key"), simhash_column(F.col(text), width).alias("fingerprint")).checkpoint()
     firsts = signed.groupBy("fingerprint").agg(F.min("key").alias("first"))
     groups = connected_components(fingerprint_links(firsts.select("fingerprint"), distance))
