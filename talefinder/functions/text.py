@@ -163,3 +163,8 @@ def audio_skip_reason(path: Column | str, length: Column | str) -> Column:
 
 def is_eligible_audio(path: Column | str, length: Column | str) -> Column:
     return audio_skip_reason(path, length).isNull()
+
+
+def utc_date(time: Column | str) -> Column:
+    """The date of a time in UTC, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(_col(time)) / 86400).cast("int"))

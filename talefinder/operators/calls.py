@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talefinder.functions.text import utc_date
+
 # Back-off in seconds before the 2nd, 3rd, 4th and 5th transcription attempt
 # after a 429 response.
 BACKOFF_SECONDS = [10, 30, 120, 300]
@@ -42,7 +44,7 @@ def calls_per_file(calls: DataFrame) -> DataFrame:
 
 
 def error_rates_by_day(calls: DataFrame) -> DataFrame:
-    c = unique_calls(calls).withColumn("day", F.to_date("requested_at"))
+    c = unique_calls(calls).withColumn("day", utc_date("requested_at"))
     g = c.groupBy("day", "stage").agg(
         F.count("*").alias("calls"), F.count(F.when(_failed(F.col("status")), 1)).alias("errors")
     )

@@ -1,38 +1,14 @@
-"""Small configuration tables read into the driver as parameters.
-
-Noise phrases and model dimensions are settings, not data: they are read once
-and turned into column expressions. Their size is checked first, so a table
-that grows like data is refused instead of being pulled into the driver.
-"""
+"""Settings of the embedding models behind the index."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CONFIG_ROWS = 10_000
-
 # Vector length of each embedding model of the index.
 MODEL_DIMS = {"embed-m2": 64, "embed-m1": 48}
 INDEX_MODEL = "embed-m2"
 
 
-def phrases_by_kind(phrases: DataFrame, with_ids: bool = False):
-    """Noise phrases grouped by kind, in ``phrase_id`` order.
-
-    With ``with_ids`` a list of ``(phrase_id, kind, phrase)`` is returned instead.
-    """
-    rows = phrases.select("phrase_id", "kind", "phrase").orderBy("phrase_id").limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"noise phrase table has more than {MAX_CONFIG_ROWS} rows; it is configuration, not data")
-    if with_ids:
-        return [(r.phrase_id, r.kind, r.phrase) for r in rows]
-    out: dict[str, list[str]] = {}
-    for r in rows:
-        out.setdefault(r.kind, []).append(r.phrase)
-    return out
-
-
 def dims_column(model: str | F.Column, dims: dict[str, int] = MODEL_DIMS) -> F.Column:
     """The configured vector length of a model id, null for an unknown model."""
     m = F.col(model) if isinstance(model, str) else model

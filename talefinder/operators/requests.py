@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talefinder.functions.embedding import DEFAULT_DIM, token_buckets
-from talefinder.functions.text import normalise_text, strip
+from talefinder.functions.text import normalise_text, strip, utc_date
 from talefinder.operators.config import INDEX_MODEL, MODEL_DIMS, dims_column
 
 
@@ -40,7 +40,7 @@ def popular_queries(requests: DataFrame, n: int = 20) -> DataFrame:
 
 def distinct_query_count(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Requests and approximate distinct normalised texts per UTC day."""
-    q = requests.select(F.to_date("asked_at").alias("day"), normalise_text("query_text").alias("q")).where(
+    q = requests.select(utc_date("asked_at").alias("day"), normalise_text("query_text").alias("q")).where(
         F.length("q") > 0
     )
     g = q.groupBy("day").agg(F.count("*").alias("requests"), F.approx_count_distinct("q", rsd).alias("_d"))

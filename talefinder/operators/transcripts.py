@@ -21,19 +21,18 @@ from talefinder.functions.text import (
     word_count,
 )
 from talefinder.operators.changefeed import latest_per_file
-from talefinder.operators.config import phrases_by_kind
-
-# Our cleaning instruction for the language model; the answer replaces the text.
-CLEANING_INSTRUCTION = (
-    "You are cleaning the transcript of an episode of a Hungarian children's show. "
-    "Remove the opening broadcast disclaimer, such as a line starting with 'A következő műsor'. "
-    "Remove misrecognised fragments such as 'A TORONTOS', which are English words the speech model misheard. "
-    "Remove closing producer credits, copyright notices and technical notes after the story ends. "
-    "Keep character names in English, such as Thomas, Emily and Gordon; do not translate them. "
-    "Repair broken words and fill in missing letters. "
-    "Return only the story, without any comment.\n\n"
-    "Transcript:\n"
-)
+
+# What the language model is asked to do; its answer replaces the text.
+CLEANING_INSTRUCTION = """\
+This is what a speech recogniser heard in one Hungarian episode of a children's series.
+Answer with the story alone, as it was told:
+- nothing that the broadcaster says before it, nor credits or legal notes after it
+- no stray capitals where the recogniser took a sound for an English word
+- broken Hungarian words made whole
+- characters called by their English names
+
+Transcript:
+"""
 
 
 def stripped_text(raw: DataFrame) -> DataFrame:
@@ -154,68 +153,47 @@ def remove_boilerplate(rows: DataFrame, phrases: DataFrame) -> DataFrame:
     ``opening`` phrase and then a last line starting with a ``closing`` phrase
     are dropped; every ``artefact`` phrase is deleted with one space before it
     if present; the result is stripped again. A phrase inside the story stays.
-    The phrases are configuration (a small table), turned into one expression.
+    All phrases reach the rows as one array per kind, in ``phrase_id`` order.
     """
-    kinds = phrases_by_kind(phrases)
-    t = strip("transcript_text")
-    lines = F.split(t, "\n", -1)
-
-    def starts_with_any(line, values):
-        cond = F.lit(False)
-        for v in values:
-            cond = cond | strip(line).startswith(v)
-        return cond
-
-    n = F.size(lines)
-    after_open = F.when(starts_with_any(lines[0], kinds.get("opening", [])), F.slice(lines, 2, F.greatest(n - 1, F.lit(0)))).otherwise(lines)
-    m = F.size(after_open)
-    last = F.try_element_at(after_open, F.lit(-1))
-    after_close = F.when(
-        (m > 0) & starts_with_any(last, kinds.get("closing", [])), F.slice(after_open, 1, F.greatest(m - 1, F.lit(0)))
-    ).otherwise(after_open)
-    text = F.array_join(after_close, "\n")
-    for phrase in kinds.get("artefact", []):
-        text = F.regexp_replace(text, " ?" + _quote(phrase), "")
-    text = F.when(F.col("transcript_text").isNotNull(), strip(text))
-    return rows.select("filename", "processed_at", text.alias("transcript_text"))
+    of = lambda kind: F.transform(
+        F.array_sort(F.collect_list(F.when((F.col("kind") == kind) & F.col("phrase").isNotNull(), F.struct("phrase_id", "phrase")))),
+        lambda p: p["phrase"],
+    ).alias(kind)
+    kinds = phrases.agg(of("opening"), of("closing"), of("artefact")).select(F.struct("opening", "closing", "artefact"))
+    begins = lambda line, kind: F.coalesce(F.exists(F.col("_phrases")[kind], lambda p: strip(line).startswith(p)), F.lit(False))
+    # Each step is a column of its own, so that it is worked out once.
+    cut = (
+        rows.select("filename", "processed_at", "transcript_text", kinds.scalar().alias("_phrases"))
+        .withColumn("_lines", F.split(strip("transcript_text"), "\n", -1))
+        .withColumn("_lines", F.when(begins(F.col("_lines")[0], "opening"), F.expr("slice(_lines, 2, size(_lines))")).otherwise(F.col("_lines")))
+        .withColumn("_last", F.try_element_at("_lines", F.lit(-1)))
+        .withColumn("_lines", F.when(begins(F.col("_last"), "closing"), F.expr("slice(_lines, 1, size(_lines) - 1)")).otherwise(F.col("_lines")))
+    )
+    text = F.aggregate(
+        F.col("_phrases")["artefact"], F.array_join("_lines", "\n"), lambda text, p: F.regexp_replace(text, F.concat(F.lit(" ?"), _quoted(p)), F.lit(""))
+    )
+    return cut.select("filename", "processed_at", strip(text).alias("transcript_text"))
 
 
 def boilerplate_frequency(raw: DataFrame, phrases: DataFrame) -> DataFrame:
     """How many raw rows contain each noise phrase, and their share of rows with text.
 
-    One pass over the transcripts computes every phrase's count side by side,
-    so the phrase table never joins against the transcripts.
+    The phrases reach the rows as one array. A row gives one count per phrase
+    that it holds, and counts are added up before they are shuffled.
     """
-    plist = phrases_by_kind(phrases, with_ids=True)
-    t = F.col("transcript_text")
-    aggs = [F.count(t).alias("_with_text")] + [
-        F.count(F.when(t.contains(p), 1)).alias(f"_p{i}") for i, (_, _, p) in enumerate(plist)
-    ]
-    counts = raw.agg(*aggs)
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(pid).cast("long").alias("phrase_id"), F.lit(kind).alias("kind"), F.col(f"_p{i}").alias("rows"))
-                for i, (pid, kind, _) in enumerate(plist)
-            ]
-        )
-        if plist
-        else F.array().cast("array<struct<phrase_id:bigint,kind:string,rows:bigint>>")
-    ).alias("_r")
-    out = counts.select("_with_text", stacked).select(
-        "_r.phrase_id",
-        "_r.kind",
-        "_r.rows",
-        F.when(F.col("_with_text") > 0, F.col("_r.rows") / F.col("_with_text")).otherwise(F.lit(0.0)).alias("share"),
-    )
-    return out
-
-
-def _quote(phrase: str) -> str:
-    """A Java regex matching ``phrase`` literally."""
-    if "\\E" not in phrase:
-        return "\\Q" + phrase + "\\E"
-    return "".join("\\" + ch if not ch.isalnum() and ch != " " else ch for ch in phrase)
+    listed = phrases.agg(F.collect_set(F.struct("phrase_id", "kind", "phrase")).alias("all"))
+    held = F.filter("_phrases", lambda p: F.contains(F.col("transcript_text"), p["phrase"]))
+    found = raw.select("transcript_text", listed.scalar().alias("_phrases")).select(F.explode(held).alias("found")).groupBy("found").agg(F.count("*").alias("n"))
+    with_text = raw.agg(F.count("transcript_text")).scalar()
+    counted = phrases.join(found, F.struct("phrase_id", "kind", "phrase").eqNullSafe(F.col("found")), "left")
+    return counted.select("phrase_id", "kind", F.coalesce("n", F.lit(0)).alias("rows"), with_text.alias("_with_text")).select(
+        "phrase_id", "kind", "rows", F.when(F.col("_with_text") > 0, F.col("rows") / F.col("_with_text")).otherwise(F.lit(0.0)).alias("share")
+    )
+
+
+def _quoted(phrase: F.Column) -> F.Column:
+    """A regular expression that matches the phrase literally."""
+    return F.concat(F.lit("\\Q"), F.replace(phrase, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
 
 
 def cleaning_shrinkage(raw: DataFrame, changes: DataFrame) -> DataFrame:
@@ -230,7 +208,8 @@ def cleaning_shrinkage(raw: DataFrame, changes: DataFrame) -> DataFrame:
     )
     j = r.join(c, ["filename", "processed_at"])
     ratio = F.when(F.col("raw_chars") != 0, F.col("clean_chars") / F.col("raw_chars"))
-    suspect = F.coalesce(ratio < 0.5, F.lit(False)) | (F.col("clean_chars").isNull() & (F.col("raw_chars") > 0))
+    lost = F.col("clean_chars").isNull() & F.coalesce(F.col("raw_chars") > 0, F.lit(False))
+    suspect = F.coalesce(ratio < 0.5, F.lit(False)) | lost
     return j.select(
         "filename", "processed_at", "raw_chars", "clean_chars", ratio.cast("double").alias("ratio"), suspect.alias("suspect")
     )

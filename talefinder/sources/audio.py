@@ -8,6 +8,8 @@ it has committed in its checkpoint.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from talefinder.functions.text import is_eligible_audio
@@ -17,6 +19,11 @@ from talefinder.sources.tables import AUDIO_SCHEMA
 MAX_FILE_AGE = "36500d"
 
 
+def literal_path(path: str) -> str:
+    """A path that the file source takes as it is, although its name holds pattern characters."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def read_audio(
     spark: SparkSession,
     folder: str | list[str],

@@ -11,13 +11,14 @@ job, and a failed job commits no file.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from talefinder.session import make_dir
+
 from talefinder.sources.tables import TRANSCRIPT_SCHEMA
 
 MAX_FILE_AGE = "36500d"
@@ -35,14 +36,7 @@ class Table:
 
     def ensure(self, spark: SparkSession) -> Table:
         """Create the table's folder if absent; an existing table is left alone."""
-        local = self.path.removeprefix("file:")
-        if local.startswith("/"):
-            os.makedirs(local, exist_ok=True)
-        else:
-            jvm = spark.sparkContext._jvm
-            p = jvm.org.apache.hadoop.fs.Path(self.path)
-            fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-            fs.mkdirs(p)
+        make_dir(spark, self.path)
         return self
 
     def read(self, spark: SparkSession) -> DataFrame:

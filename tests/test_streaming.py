@@ -76,6 +76,44 @@ def test_failed_file_is_retried_by_path(spark, work):
     assert ingest.pending_failures(spark, tables).count() == 0
 
 
+def test_retries_open_the_named_files_only_and_skip_lost_ones(spark, work):
+    folder = f"{work}/in"
+    _write(folder, "x 1 1_02.mp3", "egy".encode())
+    for name in ("x [1] 1_02.mp3", "gone 1_03.mp3"):
+        _write(folder, name, b"\xff")  # deliberately not UTF-8
+    tables, ck = ingest.IngestTables.at(f"{work}/tables"), f"{work}/ck"
+    ingest.transcribe_new_audio(spark, folder, tables, ck, Utf8Speech(), max_files=5)
+    assert ingest.pending_failures(spark, tables).count() == 2
+    _write(folder, "x [1] 1_02.mp3", "kettő".encode())
+    os.remove(f"{folder}/gone 1_03.mp3")  # the uploader takes it back
+    _write(folder, "new 1_04.mp3", "új".encode())
+    for _ in range(2):
+        ingest.transcribe_new_audio(spark, folder, tables, ck, Utf8Speech(), max_files=5)
+        assert sorted(r.transcript_text for r in tables.raw.read(spark).collect()) == ["egy", "kettő", "új"]
+    assert ingest.pending_failures(spark, tables).count() == 0
+
+
+def test_retry_stopped_between_writes_leaves_no_second_copy(spark, work, monkeypatch):
+    folder = f"{work}/in"
+    _write(folder, "a 1_01.mp3", b"\xff")  # deliberately not UTF-8
+    tables, ck = ingest.IngestTables.at(f"{work}/tables"), f"{work}/ck"
+    ingest.transcribe_new_audio(spark, folder, tables, ck, Utf8Speech())
+    _write(folder, "a 1_01.mp3", "egy".encode())
+    write = ingest.Table.write_part
+
+    def stop(table, df, part):
+        if table.path == tables.ledger.path:
+            raise KeyboardInterrupt
+        write(table, df, part)
+
+    monkeypatch.setattr(ingest.Table, "write_part", stop)
+    with pytest.raises(KeyboardInterrupt):
+        ingest.retry_failures(spark, folder, tables, Utf8Speech())
+    monkeypatch.undo()
+    assert ingest.retry_failures(spark, folder, tables, Utf8Speech()) == 1
+    assert [r.transcript_text for r in tables.raw.read(spark).collect()] == ["egy"]
+
+
 def test_bounded_batches(spark, work):
     folder = f"{work}/in"
     for i in range(5):
