@@ -31,8 +31,8 @@ MARK = "▁"
 #: Stands for a mark that a text itself holds, which is spelled in bytes so that it comes back; no character of its own.
 STAND_IN = "\ufdd0"
 CLOSING = ".,;:!?%$#&*|)]}\"'"
-KEPT_WORDS = 300_000
-SLICE_CHARS = 2_000_000
+KEPT_WORDS = 250_000
+SLICE_CHARS = 1_000_000
 _WORDS = re.compile(" *[^ ]+| +$")
 
 
@@ -207,6 +207,7 @@ def with_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "p
                 if restored:
                     columns.append(pa.array([own.decode(e.tolist()) == (t or "") for e, t in zip(encoded, some)]))
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
+            pa.default_memory_pool().release_unused()
 
     return kept.mapInArrow(encode, schema)
 

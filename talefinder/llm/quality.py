@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -36,12 +37,20 @@ class WordCodes(dict):
     """Per word: its bucket, its shape's bucket, and flags for capitals, symbols and bare marks."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > KEPT_WORDS:
+        if len(self) > KEPT_WORDS:  # the first words seen are the frequent ones
+            first = dict(islice(self.items(), KEPT_WORDS // 2))
             self.clear()
+            self.update(first)
+        if (stem := word.rstrip(".,")).isalpha():  # nearly all words; the general way gives the same
+            plain, marks, capitals = stem, len(word) - len(stem), len(stem) > 1 and stem.isupper()
+            return self._keep(word, plain, ("A" if capitals else "a") + word[len(stem) :], capitals | (marks > 1) << 1)
         shape = _LETTERS.sub(lambda m: "A" if m[0].isupper() and len(m[0]) > 1 else "a", re.sub(r"\d+", "0", word))
         plain = "".join(_LETTERS.findall(word))
         marks = sum(not c.isalnum() for c in word)
         flags = (len(plain) > 1 and plain.isupper()) | (marks > 1 and bool(plain)) << 1 | (not any(map(str.isalnum, word))) << 2
+        return self._keep(word, plain, shape, flags)
+
+    def _keep(self, word: str, plain: str, shape: str, flags: int) -> int:
         bucket = xxhash.xxh64_intdigest(plain.lower()) % WORD_BUCKETS
         code = self[word] = bucket | xxhash.xxh64_intdigest(shape) % SHAPE_BUCKETS << 16 | flags << 26
         return code
