@@ -8,7 +8,7 @@ never updated in place; a sync appends a new version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talefinder.functions.embedding import DEFAULT_DIM, presence_vector, token_buckets, word_windows
@@ -79,6 +79,38 @@ def index_consistency(chunks: DataFrame, changes: DataFrame) -> DataFrame:
     return j.select("filename", status.alias("status"), "clean_version", "index_version")
 
 
+def index_freshness(chunks: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per file, its commits, how many no index version reflects yet, and the longest wait in hours.
+
+    A commit is reflected by the file's first index version at or above it. A
+    version happened at the latest commit time up to it; commits still waiting
+    are measured up to the feed's end.
+    """
+    commits = changes.select("filename", F.col("commit_version").alias("version")).distinct()
+    synced = chunks.select("filename", "version").distinct()
+    both = commits.withColumn("synced", F.lit(None).cast("long")).unionByName(synced.withColumn("synced", F.col("version")))
+    later = Window.partitionBy("filename").orderBy("version").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    reflected = both.withColumn("by", F.min("synced").over(later)).where(F.col("synced").isNull())
+
+    # One row per version, whatever the size of the tables.
+    dated = changes.groupBy(F.col("commit_version").alias("version")).agg(F.max("commit_timestamp").alias("at"))
+    versions = dated.unionByName(synced.select("version", F.lit(None).cast("timestamp").alias("at")).distinct())
+    versions = versions.groupBy("version").agg(F.max("at").alias("at"))
+    times = versions.select("version", F.max("at").over(Window.orderBy("version")).alias("at"))
+
+    end = changes.agg(F.max("commit_timestamp").alias("end"))
+    timed = (
+        reflected.join(times, "version")
+        .join(times.select(F.col("version").alias("by"), F.col("at").alias("by_at")), "by", "left")
+        .crossJoin(F.broadcast(end))  # a single row
+    )
+    until = F.when(F.col("by").isNull(), F.col("end")).otherwise(F.col("by_at"))
+    waited = (F.unix_micros(until) - F.unix_micros("at")) / 3_600_000_000
+    return timed.groupBy("filename").agg(
+        F.count("*").alias("commits"), F.count(F.when(F.col("by").isNull(), 1)).alias("pending"), F.max(waited).alias("delay_hours")
+    )
+
+
 def transcript_index(changes: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """One current clean row per file name with the number of buckets its text occupies."""
     rows = current_rows(changes)

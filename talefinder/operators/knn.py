@@ -2,155 +2,163 @@
 
 Scoring every query against every item is the work of an exact search; the
 question is how to spread it without ever materialising the pairs as rows.
-Both sides are cut into blocks: items by a hash of their identity into ``C``
-blocks, queries by a hash of their id into ``Q`` blocks. Each item is sent to
-the ``Q`` cells of its column and each query to the ``C`` cells of its row, and
-a ``cogroup`` hands every (query block, item block) cell to one pandas task.
-The task scores the cell with numpy in slices of bounded size and keeps, per
-query, only the candidates that can still reach the top ``k``. A final
+Items are dealt into ``C`` blocks and queries into ``Q`` blocks. Each item is
+sent to the ``Q`` cells of its column and each query to the ``C`` cells of its
+row, and a ``cogroup`` hands every (query block, item block) cell to one pandas
+task. The task scores the cell with numpy in slices of bounded size and keeps
+exactly the ``k`` best items of each query, however many items tie. A final
 window over those few candidates per query gives the ranking.
 
-Block counts come from the row counts and fixed block sizes, so every cell
-holds a bounded number of rows whatever the table sizes, and no side is
-broadcast. Only vectors of equal model and length ever meet, because both are
-part of the cell key.
+Block counts come from row counts and fixed block sizes, so every cell holds a
+bounded number of rows whatever the table sizes, and no side is broadcast. Only
+vectors of equal model and length ever meet, because both are part of the cell
+key.
 
-Ranking rounds scores to six decimals and breaks ties by key, so a cell keeps
-every candidate within ``MARGIN`` of its k-th best raw score: rounding never
-reorders scores, it can only tie those that differ by less than 1e-6.
+Scores are rounded before they are compared, and ties go to the smaller file
+name, then chunk id. Cells and the final ranking order alike, so what a cell
+drops could not have been ranked.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark import cloudpickle
 
 # Executors run the scoring function without this package installed, so the
 # function travels with its helpers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MARGIN = 2e-6
 ROUND_DIGITS = 6
+BLOCK_ROWS = 65_536
+# Scored at a time: so many queries against so many items.
+QUERY_SLICE, ITEM_SLICE = 1_024, 4_096
+# Below this many rows a block is not worth a task of its own.
+LEAST_ROWS = 64
 
-CANDIDATE_SCHEMA = T.StructType(
-    [
-        T.StructField("qid", T.LongType()),
-        T.StructField("filename", T.StringType()),
-        T.StructField("chunk_id", T.IntegerType()),
-        T.StructField("score", T.DoubleType()),
-    ]
-)
-
-
-def _top_with_margin(m: np.ndarray, k: int, margin: float) -> np.ndarray:
-    """Mask of entries of each row that can still be among the row's top ``k``."""
-    valid = ~np.isnan(m)
-    if m.shape[1] <= k:
-        return valid
-    filled = np.where(valid, m, -np.inf)
-    kth = np.partition(filled, -k, axis=1)[:, -k]
-    return valid & (filled >= (kth - margin)[:, None])
-
-
-def _cell_scorer(k: int, mode: str, per_file: bool, dim: int, slice_rows: int):
-    """The pandas function that scores one cell and returns its candidates."""
-
-    def score(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
-        if qdf.empty or idf.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype=_np_dtype(f)) for f in CANDIDATE_SCHEMA.fields})
-        idf = idf.sort_values(["filename", "chunk_id"], kind="stable").reset_index(drop=True)
-        qids = qdf["qid"].to_numpy(dtype=np.int64)
-        if mode == "presence":
-            qm = _dense(qdf["vec"], dim)
-            qn = qm.sum(axis=1).astype(np.float64)
-        else:
-            qm = np.stack(qdf["vec"].to_numpy()).astype(np.float64)
-            qn = np.sqrt(np.einsum("ij,ij->i", qm, qm))
-        files = idf["filename"].to_numpy(dtype=object)
-        chunk_ids = idf["chunk_id"].to_numpy()
-        out_q, out_f, out_c, out_s = [], [], [], []
-        for lo in range(0, len(idf), slice_rows):
-            hi = min(lo + slice_rows, len(idf))
-            part = idf["vec"].iloc[lo:hi]
-            if mode == "presence":
-                im = _dense(part, dim)
-                shared = (qm @ im.T).astype(np.float64)
-                inn = im.sum(axis=1).astype(np.float64)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    s = shared / np.sqrt(qn[:, None] * inn[None, :])
-                s[shared <= 0] = np.nan
-            else:
-                im = np.stack(part.to_numpy()).astype(np.float64)
-                inn = np.sqrt(np.einsum("ij,ij->i", im, im))
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    s = (qm @ im.T) / (qn[:, None] * inn[None, :])
-                s[:, inn == 0] = np.nan
-                s[qn == 0, :] = np.nan
-            f_part = files[lo:hi]
-            if per_file:
-                starts = np.flatnonzero(np.r_[True, f_part[1:] != f_part[:-1]])
-                filled = np.where(np.isnan(s), -np.inf, s)
-                s = np.maximum.reduceat(filled, starts, axis=1)
-                s[np.isinf(s)] = np.nan
-                f_part = f_part[starts]
-                c_part = np.full(len(starts), -1)
-            else:
-                c_part = chunk_ids[lo:hi]
-            mask = _top_with_margin(s, k, MARGIN)
-            r, c = np.nonzero(mask)
-            out_q.append(qids[r])
-            out_f.append(f_part[c])
-            out_c.append(c_part[c])
-            out_s.append(s[r, c])
-        res = pd.DataFrame(
-            {
-                "qid": np.concatenate(out_q),
-                "filename": np.concatenate(out_f),
-                "chunk_id": np.concatenate(out_c).astype(np.int32),
-                "score": np.concatenate(out_s),
-            }
-        )
-        if per_file:
-            res = res.groupby(["qid", "filename"], as_index=False, sort=False).agg(
-                chunk_id=("chunk_id", "first"), score=("score", "max")
-            )
-        res = res.sort_values(["qid", "score"], ascending=[True, False], kind="stable")
-        pos = res.groupby("qid").cumcount()
-        kth = res.loc[(pos == k - 1).to_numpy(), ["qid", "score"]].set_index("qid")["score"]
-        threshold = res["qid"].map(kth).fillna(-np.inf)
-        res = res[res["score"] >= threshold - MARGIN]
-        res["chunk_id"] = res["chunk_id"].astype(np.int32)
-        return res[["qid", "filename", "chunk_id", "score"]]
+CANDIDATES = "qid long, filename string, chunk_id int, score double"
 
-    return score
 
+def _rounded(scores: np.ndarray) -> np.ndarray:
+    """Half away from zero, as Spark's ``round`` does; in units of the last digit."""
+    return np.copysign(np.floor(np.abs(scores) * 10**ROUND_DIGITS + 0.5), scores)
 
-def _np_dtype(field: T.StructField):
-    return {T.LongType(): "int64", T.IntegerType(): "int32", T.DoubleType(): "float64"}.get(field.dataType, "object")
 
+def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of each row's ``k`` highest scores; ties go to the lower column, NaN never counts."""
+    width = scores.shape[1]
+    # Whole numbers up to a million times the slice width: exact in a double, and all different within a row.
+    order = np.where(np.isnan(scores), -np.inf, scores * width - np.arange(width))
+    if width > k:
+        columns = np.argpartition(order, width - k, axis=1)[:, width - k :]
+    else:
+        columns = np.broadcast_to(np.arange(width), scores.shape)
+    rows = np.broadcast_to(np.arange(len(scores))[:, None], columns.shape)
+    real = np.isfinite(np.take_along_axis(order, columns, axis=1))
+    return rows[real], columns[real]
+
+
+def _first_of_each(k: int, *keys: np.ndarray) -> np.ndarray:
+    """Positions of the first ``k`` entries of each value of the first key, in the order of all keys."""
+    order = np.lexsort(keys[::-1])
+    first = keys[0][order]
+    starts = np.flatnonzero(np.r_[True, first[1:] != first[:-1]]) if len(first) else np.empty(0, int)
+    place = np.arange(len(first)) - np.repeat(starts, np.diff(np.r_[starts, len(first)]))
+    return order[place < k]
 
-def _dense(vectors: pd.Series, dim: int) -> np.ndarray:
-    """0/1 matrix from a column of occupied-bucket arrays."""
+
+def _dense(vectors: np.ndarray, dim: int) -> np.ndarray:
+    """0/1 matrix from arrays of occupied buckets."""
     m = np.zeros((len(vectors), dim), dtype=np.float32)
-    for i, b in enumerate(vectors.to_numpy()):
-        if b is not None and len(b):
+    for i, b in enumerate(vectors):
+        if len(b):
             m[i, np.asarray(b, dtype=np.int64)] = 1.0
     return m
 
 
-def _blocks(df: DataFrame, rows_per_block: int, min_blocks: int = 1) -> int:
-    n = df.count()
-    return max(1, min_blocks if n >= min_blocks * 64 else 1, math.ceil(n / rows_per_block))
+def _cell_scorer(k: int, presence_dim: int, per_file: bool):
+    """The pandas function that scores one cell and returns each query's ``k`` best items or files."""
+
+    def prepare(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if presence_dim:
+            m = _dense(vectors, presence_dim)
+            return m, m.sum(axis=1).astype(np.float64)
+        m = np.stack(vectors).astype(np.float64)
+        return m, np.sqrt(np.einsum("ij,ij->i", m, m))
+
+    def similarity(queries: tuple, items: tuple) -> np.ndarray:
+        (q, q_size), (x, x_size) = queries, items
+        dot = (q @ x.T).astype(np.float64)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            if presence_dim:
+                return np.where(dot > 0, dot / np.sqrt(q_size[:, None] * x_size), np.nan)
+            return dot / (q_size[:, None] * x_size)  # a vector of length zero gives NaN
+
+    def score(queries: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        items = items.sort_values(["filename", "chunk_id"], kind="stable")
+        files, chunks = items["filename"].to_numpy(dtype=object), items["chunk_id"].to_numpy()
+        file_no = np.cumsum(np.r_[False, files[1:] != files[:-1]]) if len(files) else np.empty(0, int)
+        slices = [slice(lo, min(lo + ITEM_SLICE, len(items))) for lo in range(0, len(items), ITEM_SLICE)]
+        vectors = items["vec"].to_numpy()
+        found = []
+        # Items outside, so that each slice of them is prepared once for all queries; winners so far are few.
+        asked = queries["vec"].to_numpy() if slices else np.empty(0, object)
+        parts = [slice(lo, min(lo + QUERY_SLICE, len(asked))) for lo in range(0, len(asked), QUERY_SLICE)]
+        for part in slices:
+            ready = prepare(vectors[part])
+            starts = np.flatnonzero(np.r_[True, np.diff(file_no[part]) > 0])
+            for some in parts:
+                s = _rounded(similarity(prepare(asked[some]), ready))
+                if per_file:
+                    s = np.fmax.reduceat(s, starts, axis=1)
+                row, column = _best(s, k)
+                at = part.start + (starts[column] if per_file else column)
+                found.append((row + some.start, at, s[row, column]))
+        row, at, best = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int),) * 3
+        if per_file:  # a file that lies in two slices counts once, by its better part
+            once = _first_of_each(1, row * (len(items) + 1) + file_no[at], -best)
+            row, at, best = row[once], at[once], best[once]
+        top = _first_of_each(k, row, -best, at)
+        row, at, best = row[top], at[top], best[top]
+        return pd.DataFrame(
+            {
+                "qid": queries["qid"].to_numpy(dtype=np.int64)[row],
+                "filename": files[at],
+                "chunk_id": np.full(len(at), -1, np.int32) if per_file else chunks[at].astype(np.int32),
+                "score": best / 10**ROUND_DIGITS,
+            }
+        )
+
+    return score
+
 
+def grid(n_queries: int, n_items: int, parallel: int, block_rows: int = BLOCK_ROWS) -> tuple[int, int]:
+    """Number of query blocks and item blocks.
+
+    No block exceeds ``block_rows``. While there are fewer cells than tasks that
+    could run at once, the side is split whose split copies fewer rows.
+    """
+    q, c = max(1, -(-n_queries // block_rows)), max(1, -(-n_items // block_rows))
+    while q * c < parallel:
+        costs = {
+            "items": n_queries * c if n_items >= 2 * c * LEAST_ROWS else None,
+            "queries": n_items * q if n_queries >= 2 * q * LEAST_ROWS else None,
+        }
+        costs = {side: cost for side, cost in costs.items() if cost is not None}
+        if not costs:
+            break
+        if min(costs, key=costs.get) == "items":
+            c *= 2
+        else:
+            q *= 2
+    return q, c
 
-def item_blocks(items: DataFrame, n_blocks: int, cell_keys: tuple[str, ...] = ()) -> DataFrame:
+
+def item_blocks(items: DataFrame, n_blocks: int) -> DataFrame:
     """``items`` with a ``cblock`` column in ``[0, n_blocks)``.
 
     Rows are numbered after a sort on their whole content, so a recomputed
@@ -158,7 +166,7 @@ def item_blocks(items: DataFrame, n_blocks: int, cell_keys: tuple[str, ...] = ()
     a retried task sends every item to the block it went to the first time.
     The number spreads repeated rows of one chunk over all blocks.
     """
-    cols = ["filename", "chunk_id", "model", "dim", *cell_keys]
+    cols = ["filename", "chunk_id", "model", "dim"]
     return (
         items.sortWithinPartitions(F.xxhash64(*cols, "vec"), *cols, "vec")
         .withColumn("_r", F.monotonically_increasing_id())
@@ -167,79 +175,61 @@ def item_blocks(items: DataFrame, n_blocks: int, cell_keys: tuple[str, ...] = ()
     )
 
 
+def usable(vec: str = "vec"):
+    """Whether a vector can be compared: there, without null parts, and not all zero."""
+    return F.col(vec).isNotNull() & ~F.exists(vec, lambda x: x.isNull()) & F.exists(vec, lambda x: x != 0)
+
+
 def top_k_candidates(
     queries: DataFrame,
     items: DataFrame,
     k: int,
     *,
-    mode: str = "cosine",
+    n_queries: int,
+    n_items: int,
+    presence_dim: int = 0,
     per_file: bool = False,
-    dim: int = 0,
-    query_block_rows: int = 4096,
-    item_block_rows: int = 65536,
-    slice_rows: int = 4096,
-    cell_keys: tuple[str, ...] = (),
-    min_item_blocks: int | None = None,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Candidates that can reach each query's top ``k``.
+    """At most ``k`` candidates per query and cell, among them each query's top ``k``.
 
     ``queries`` has ``qid``, ``model`` and ``vec``; ``items`` has ``filename``,
-    ``chunk_id``, ``model`` and ``vec``. ``mode`` is ``"cosine"`` for float
-    vectors or ``"presence"`` for arrays of occupied buckets of a ``dim``-long
-    presence vector, scored ``shared / sqrt(n_query * n_item)`` and only when
-    they share a bucket. With ``per_file`` an item's score is the best of its
-    file's chunks and one candidate per file is kept.
-
-    ``cell_keys`` are extra columns of both sides that must be equal for a
-    query and an item to meet (an approximate search's probed lists).
-
-    Returns ``qid, filename, chunk_id, score`` with raw (unrounded) scores; a
-    query may have several candidates per file across cells, merged by
-    :func:`rank`.
+    ``chunk_id``, ``model`` and ``vec``. ``n_queries`` and ``n_items`` are upper
+    bounds of their row counts, such as those of the tables they come from.
+    Vectors are compared by cosine; with ``presence_dim`` they are arrays of
+    occupied buckets of a vector of that length, and only those sharing a
+    bucket match. With ``per_file`` an item's score is the best of its file's
+    chunks and a file counts once.
+
+    Returns ``qid, filename, chunk_id, score`` with rounded scores; with
+    ``per_file`` several cells may return the same file, merged by :func:`rank`.
     """
-    spark = queries.sparkSession
-    if mode == "presence":
-        qkey, ikey = F.lit(dim), F.lit(dim)
-    else:
-        qkey, ikey = F.size("vec"), F.size("vec")
-    q = queries.select("qid", "model", "vec", *cell_keys).withColumn("dim", qkey)
-    it = items.select("filename", "chunk_id", "model", "vec", *cell_keys).withColumn("dim", ikey)
-    if mode != "presence":
-        q = q.where(F.col("vec").isNotNull() & ~F.exists("vec", lambda x: x.isNull()))
-        it = it.where(
-            F.col("vec").isNotNull() & ~F.exists("vec", lambda x: x.isNull()) & F.exists("vec", lambda x: x != 0)
-        )
-    # Block counts only need the number of rows before the vector checks, an
-    # upper bound that a scan without the vector column gives; nothing is
-    # cached, and the scoring job reads each input once.
-    parallel = spark.sparkContext.defaultParallelism
-    n_q = _blocks(queries.select("qid"), query_block_rows)
-    n_c = _blocks(
-        items.select("filename"), item_block_rows, min_blocks=parallel if min_item_blocks is None else min_item_blocks
-    )
+    dim = F.lit(presence_dim) if presence_dim else F.size("vec")
+    q = queries.select("qid", "model", "vec").withColumn("dim", dim)
+    it = items.select("filename", "chunk_id", "model", "vec").withColumn("dim", dim)
+    if not presence_dim:
+        q, it = q.where(usable()), it.where(usable())
+    n_q, n_c = grid(n_queries, n_items, queries.sparkSession.sparkContext.defaultParallelism, block_rows)
     qx = q.withColumn("qblock", F.pmod(F.xxhash64("qid"), F.lit(n_q)).cast("int")).withColumn(
         "cblock", F.explode(F.sequence(F.lit(0), F.lit(n_c - 1)))
     )
-    ix = item_blocks(it, n_c, cell_keys).withColumn("qblock", F.explode(F.sequence(F.lit(0), F.lit(n_q - 1))))
-    keys = ["model", "dim", *cell_keys, "qblock", "cblock"]
-    fn = _cell_scorer(k, mode, per_file, dim, slice_rows)
-    out = qx.groupBy(*keys).cogroup(ix.groupBy(*keys)).applyInPandas(fn, CANDIDATE_SCHEMA)
-    return out
+    ix = item_blocks(it, n_c).withColumn("qblock", F.explode(F.sequence(F.lit(0), F.lit(n_q - 1))))
+    keys = ["model", "dim", "qblock", "cblock"]
+    return qx.groupBy(*keys).cogroup(ix.groupBy(*keys)).applyInPandas(_cell_scorer(k, presence_dim, per_file), CANDIDATES)
 
 
 def rank(candidates: DataFrame, k: int, *, per_file: bool) -> DataFrame:
-    """Final ranking: rounded score descending, then file name (and chunk id).
+    """Final ranking: score descending, then file name (and chunk id).
 
     Returns ``qid, rank, filename, chunk_id, score``.
     """
-    c = candidates.withColumn("score", F.round("score", ROUND_DIGITS))
+    order = [F.desc("score"), F.asc("filename")]
     if per_file:
-        c = c.groupBy("qid", "filename").agg(F.max("score").alias("score")).withColumn(
+        candidates = candidates.groupBy("qid", "filename").agg(F.max("score").alias("score")).withColumn(
             "chunk_id", F.lit(None).cast("int")
         )
-        order = [F.desc("score"), F.asc("filename")]
     else:
-        order = [F.desc("score"), F.asc("filename"), F.asc("chunk_id")]
+        order.append(F.asc("chunk_id"))
     w = Window.partitionBy("qid").orderBy(*order)
-    r = c.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    r = candidates.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return r.select("qid", "rank", "filename", "chunk_id", "score")

@@ -9,14 +9,16 @@ shares it. The ranking itself is the blocked exact search of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talefinder.functions.embedding import DEFAULT_DIM, token_buckets
-from talefinder.functions.text import heading, normalise_text, snippet
+from talefinder.functions.text import heading, normalise_text, snippet, strip
 from talefinder.operators import knn
+from talefinder.operators.changefeed import current_rows
 from talefinder.operators.index import current_entries, non_blank, transcript_index
 from talefinder.operators.requests import searchable
+from talefinder.session import shared_dir
 
 TOP_K = 5
 RECALL_MIN_WORDS = 6
@@ -43,38 +45,47 @@ def _index_items(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(queries: DataFrame, items: DataFrame, k: int, per_file: bool, **kw) -> DataFrame:
+def _ranked(queries: DataFrame, items: DataFrame, k: int, per_file: bool, **sizes: int) -> DataFrame:
     reps, members = _dedupe(queries)
-    cand = knn.top_k_candidates(reps, items, k, per_file=per_file, **kw)
+    cand = knn.top_k_candidates(reps, items, k, per_file=per_file, **sizes)
     ranked = knn.rank(cand, k, per_file=per_file)
     return members.join(ranked, "qid").drop("qid")
 
 
 def vector_top_k(requests: DataFrame, chunks: DataFrame, k: int = TOP_K) -> DataFrame:
     """Exact top-``k`` current chunks per request vector, by cosine."""
-    r = _ranked(_vector_requests(requests), _index_items(chunks), k, per_file=False)
+    sizes = {"n_queries": requests.count(), "n_items": chunks.count()}
+    r = _ranked(_vector_requests(requests), _index_items(chunks), k, per_file=False, **sizes)
     return r.select("query_id", "rank", "filename", "score", "chunk_id")
 
 
 def chunk_search(requests: DataFrame, chunks: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top-``k`` episodes per request, each scored by its best current chunk."""
-    r = _ranked(_vector_requests(requests), _index_items(chunks), k, per_file=True)
+    sizes = {"n_queries": requests.count(), "n_items": chunks.count()}
+    r = _ranked(_vector_requests(requests), _index_items(chunks), k, per_file=True, **sizes)
     return r.select("query_id", "rank", "filename", "score")
 
 
 def with_display(hits: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add heading and snippet from each hit's current transcript row."""
+    """Add heading and snippet from each hit's current transcript row; both null without one."""
     disp = rows.select(
         "filename",
-        heading("series", "episode", missing=None).alias("heading"),
+        heading("series", "episode").alias("heading"),
         snippet("transcript_text").alias("snippet"),
     )
     return hits.join(disp, "filename", "left")
 
 
 def search_episodes(requests: DataFrame, chunks: DataFrame, changes: DataFrame, k: int = TOP_K) -> DataFrame:
-    hits = chunk_search(requests, chunks, k)
-    out = with_display(hits, transcript_index(changes))
+    """Top-``k`` episodes per request with heading and snippet.
+
+    Files replay independently, so only the changes of files that were hit are
+    replayed. The hits, at most ``k`` rows a request, are written once for that.
+    """
+    shared_dir(requests.sparkSession)
+    hits = chunk_search(requests, chunks, k).checkpoint()
+    shown = changes.join(hits.select("filename").distinct(), "filename", "left_semi")
+    out = with_display(hits, transcript_index(shown))
     return out.select("query_id", "rank", "filename", "score", "heading", "snippet")
 
 
@@ -117,7 +128,8 @@ def _text_queries(requests: DataFrame, dim: int) -> DataFrame:
 def search_text(requests: DataFrame, changes: DataFrame, k: int = TOP_K, dim: int = DEFAULT_DIM) -> DataFrame:
     """Top-``k`` current transcripts per request text by hashed-token cosine."""
     items = _text_items(transcript_index(changes), dim)
-    r = _ranked(_text_queries(requests, dim), items, k, per_file=False, mode="presence", dim=dim, item_block_rows=8192)
+    sizes = {"n_queries": requests.count(), "n_items": changes.count()}
+    r = _ranked(_text_queries(requests, dim), items, k, per_file=False, presence_dim=dim, **sizes)
     return r.select("query_id", "rank", "filename", "score")
 
 
@@ -126,12 +138,28 @@ def answer_one(spark: SparkSession, text: str, changes: DataFrame, k: int = TOP_
 
     Blank text searches nothing and gives no rows.
     """
-    q = spark.createDataFrame([(0, text)], "query_id bigint, query_text string")
-    rows = transcript_index(changes)
-    items = _text_items(rows, dim)
-    ranked = _ranked(_text_queries(q, dim), items, k, per_file=False, mode="presence", dim=dim, item_block_rows=8192)
-    out = with_display(ranked.select("rank", "filename", "score"), rows)
-    return out.select("rank", "filename", "score", "heading", "snippet").orderBy("rank")
+    asked = spark.range(1).select(F.length(strip(F.lit(text))).alias("n"), token_buckets(F.lit(text), dim).alias("buckets")).head()
+    rows = current_rows(changes)
+    buckets = asked.buckets if asked.n else []
+    scored = rows.select("*", token_buckets("transcript_text", dim).alias("_b")).select(
+        "*", F.size(F.array_intersect("_b", F.array(*map(F.lit, buckets)).cast("array<int>"))).alias("_shared")
+    )
+    score = F.round(F.col("_shared") / F.sqrt(F.lit(len(buckets)) * F.size("_b")), knn.ROUND_DIGITS)
+    best = scored.where("_shared > 0").withColumn("score", score).orderBy(F.desc("score"), "filename").limit(k)
+    rank = F.row_number().over(Window.orderBy(F.desc("score"), "filename")).cast("int")  # over k rows
+    return best.select(
+        rank.alias("rank"), "filename", "score", heading("series", "episode").alias("heading"), snippet("transcript_text").alias("snippet")
+    )
+
+
+def _trigrams(words: Column) -> Column:
+    """The distinct runs of three words, space-joined; fewer words make one run."""
+
+    def runs(w: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - 2, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda i: F.concat_ws(" ", F.slice(w, i, 3))))
+
+    return F.flatten(F.transform(F.array(words), runs))  # bound once, not split again for every run
 
 
 def recall_at_k(requests: DataFrame, changes: DataFrame, hits: DataFrame, min_words: int = RECALL_MIN_WORDS) -> DataFrame:
@@ -141,29 +169,21 @@ def recall_at_k(requests: DataFrame, changes: DataFrame, hits: DataFrame, min_wo
     words and is a substring of some current transcript's normalised text.
     Containment is found without pairing every request with every
     transcript: a quoted passage's interior words are whole words of the
-    transcript, so requests and transcripts are joined on the word trigram
-    just after the first word, and only those pairs are checked exactly.
+    transcript, so both meet on the interior word trigram that the fewest
+    transcripts hold, and only those pairs are checked exactly.
     """
     q = requests.select("query_id", normalise_text("query_text").alias("q"))
     q = q.where(F.size(F.split("q", " ")) >= min_words)
-    texts = q.select("q").distinct()
-    texts = texts.withColumn("_w", F.split("q", " ")).withColumn(
-        "gram", F.concat_ws(" ", F.slice("_w", 2, 3))
-    ).drop("_w")
+    texts = q.groupBy("q").agg(F.min("query_id").alias("id"))
     docs = transcript_index(changes).select("filename", normalise_text("transcript_text").alias("d")).where(
         F.col("d").isNotNull() & (F.length("d") > 0)
     )
-    dw = docs.select("filename", F.split("d", " ").alias("_w"))
-    grams = dw.select(
-        "filename",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(F.size("_w") - 2, F.lit(1))),
-                lambda i: F.concat_ws(" ", F.slice(F.col("_w"), i, 3)),
-            )
-        ).alias("gram"),
-    ).distinct()
-    cand = texts.join(grams, "gram").join(docs, "filename").where(F.col("d").contains(F.col("q")))
+    grams = docs.select("filename", F.explode(_trigrams(F.split("d", " "))).alias("gram"))
+    inner = F.split("q", " ")
+    asked = texts.select("id", F.explode(_trigrams(F.slice(inner, F.lit(2), F.size(inner) - 2))).alias("gram"))
+    held = grams.groupBy("gram").agg(F.count("*").alias("held"))
+    rarest = asked.join(held, "gram").groupBy("id").agg(F.min(F.struct("held", "gram")).alias("best")).select("id", "best.gram")
+    cand = texts.join(rarest.join(grams, "gram"), "id").join(docs, "filename").where(F.col("d").contains(F.col("q")))
     answers = cand.select("q", "filename").distinct().join(q, "q").select("query_id", "filename")
     marked = answers.join(
         hits.select("query_id", "filename", F.lit(1).alias("_hit")), ["query_id", "filename"], "left"
@@ -177,11 +197,35 @@ def recall_at_k(requests: DataFrame, changes: DataFrame, hits: DataFrame, min_wo
     )
 
 
+def judged_quality(hits: DataFrame, labels: DataFrame, k: int = TOP_K) -> DataFrame:
+    """How well each judged request's hits match human judgments, as normalised discounted gain.
+
+    A pair's grade is the mean of its judgments; unjudged pairs count 0. The
+    gain of the hits is set against that of the ``k`` best judged episodes in
+    the best order; it is null where no judged episode is worth anything.
+    """
+    grades = labels.where(F.col("relevance").isNotNull()).groupBy("query_id", "filename").agg(F.avg("relevance").alias("grade"))
+    gain = F.col("grade") / F.log2(F.col("rank") + 1)
+    order = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("grade")))
+    ideal = grades.withColumn("rank", order).where(F.col("rank") <= k).groupBy("query_id").agg(F.sum(gain).alias("ideal"))
+    found = hits.join(grades, ["query_id", "filename"], "left").groupBy("query_id").agg(
+        F.count("*").alias("hits"), F.count("grade").alias("judged_hits"), F.sum(gain).alias("dcg")
+    )
+    zero = F.lit(0).cast("long")
+    return ideal.join(found, "query_id", "left").select(
+        "query_id",
+        F.coalesce("hits", zero).alias("hits"),
+        F.coalesce("judged_hits", zero).alias("judged_hits"),
+        F.when(F.col("ideal") > 0, F.coalesce("dcg", F.lit(0.0)) / F.col("ideal")).alias("ndcg"),
+    )
+
+
 __all__ = [
     "answer_one",
     "chunk_search",
     "hit_counts",
     "hits_per_episode",
+    "judged_quality",
     "never_found",
     "recall_at_k",
     "search_episodes",

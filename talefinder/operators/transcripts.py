@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talefinder.functions.embedding import TOKEN_PATTERN
 from talefinder.functions.text import (
     drop_leading_zeros,
     episode_id,
@@ -123,14 +124,19 @@ def series_episode_gaps(raw: DataFrame) -> DataFrame:
     g = nums.groupBy("series").agg(
         F.collect_set("episode").alias("_present"), F.max("episode").alias("max_episode")
     )
-    missing = F.when(
-        F.col("max_episode") >= 1, F.array_except(F.sequence(F.lit(1), F.col("max_episode")), F.col("_present"))
-    ).otherwise(F.array().cast("array<int>"))
+
+    def gaps(present: F.Column) -> F.Column:
+        """The numbers between neighbours, counting from 0."""
+        before = lambda i: F.when(i > 0, F.get(present, i - 1)).otherwise(F.lit(0))
+        between = lambda n, i: F.when(n - before(i) > 1, F.sequence(before(i) + 1, n - 1)).otherwise(F.array().cast("array<int>"))
+        return F.flatten(F.transform(present, between))
+
+    missing = F.flatten(F.transform(F.array(F.array_sort("_present")), gaps))
     return g.select(
         "series",
         F.size("_present").cast("long").alias("n_episodes"),
         "max_episode",
-        F.array_sort(missing).alias("missing"),
+        missing.alias("missing"),
     )
 
 
@@ -215,6 +221,27 @@ def cleaning_shrinkage(raw: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_audit(raw: DataFrame, changes: DataFrame, phrases: DataFrame, names: list[str]) -> DataFrame:
+    """Cleaned texts that still hold noise phrases or lost character names.
+
+    Raw rows meet their cleaned insert by file name and time; identical rows
+    count once. A name is kept if it is a whole word of the text; case matters.
+    """
+    key = ["filename", "processed_at"]
+    before = raw.dropDuplicates().select(*key, F.col("transcript_text").alias("raw"))
+    inserts = changes.where(F.col("change_type") == "insert").dropDuplicates()
+    after = inserts.where(F.col("transcript_text").isNotNull()).select(*key, F.col("transcript_text").alias("clean"))
+    listed = phrases.agg(F.array_sort(F.collect_set("phrase"))).scalar()
+    named = lambda text: F.array_intersect(F.array(*map(F.lit, names)).cast("array<string>"), F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), F.lit(0)))
+    none = F.array().cast("array<string>")
+    audited = before.join(after, key).select("*", listed.alias("_phrases")).select(
+        *key,
+        F.filter("_phrases", lambda p: F.contains(F.col("clean"), p)).alias("left_over"),
+        F.array_sort(F.array_except(F.coalesce(named(F.col("raw")), none), named(F.col("clean")))).alias("lost_names"),
+    )
+    return audited.where((F.size("left_over") > 0) | (F.size("lost_names") > 0))
+
+
 def uncleaned(raw: DataFrame, changes: DataFrame) -> DataFrame:
     """Raw (filename, processed_at) pairs that have no clean insert yet."""
     inserts = changes.where(F.col("change_type") == "insert").select("filename", "processed_at")

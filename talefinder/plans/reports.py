@@ -17,6 +17,10 @@ from talefinder.sources.tables import TRANSCRIPT_COLUMNS, read_table
 
 DEFAULT_AS_OF_VERSION = 2000
 DEFAULT_NEW_VERSION = 3000
+# Characters whose names cleaning must keep.
+CHARACTER_NAMES = [
+    "Pip", "Rusty", "Marla", "Bolt", "Clover", "Hugo", "Tess", "Widget", "Barnaby", "Sprocket", "Juniper", "Ossie", "Fenwick", "Dotty",
+]
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -98,6 +102,11 @@ def cleaning_shrinkage(spark: SparkSession, root: str) -> DataFrame:
     return TR.cleaning_shrinkage(_t(spark, root, "raw_transcripts"), _t(spark, root, "clean_changes"))
 
 
+def cleaning_audit(spark: SparkSession, root: str, names: list[str] = CHARACTER_NAMES) -> DataFrame:
+    """Clean transcripts that still hold noise phrases or lost character names."""
+    return TR.cleaning_audit(_t(spark, root, "raw_transcripts"), _t(spark, root, "clean_changes"), _t(spark, root, "noise_phrases"), names)
+
+
 def uncleaned_transcripts(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows the cleaning stage has not produced a row for yet."""
     return TR.uncleaned(_t(spark, root, "raw_transcripts"), _t(spark, root, "clean_changes"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talefinder.operators import ann
 from talefinder.operators import index as IX
 from talefinder.operators import search as S
 from talefinder.sources.tables import read_table
@@ -101,11 +102,24 @@ def answer_one_query(spark: SparkSession, root: str, question: str = DEFAULT_QUE
     return S.answer_one(spark, question, _t(spark, root, "clean_changes"))
 
 
-def approximate_vector_search(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate top-5 episodes per logged request from an inverted-file index."""
-    from talefinder.operators.ann import approximate_chunk_search
+def approximate_vector_search(spark: SparkSession, root: str, spare: int = ann.SPARE) -> DataFrame:
+    """Approximate top-5 episodes per logged request: coarse scores first, exact ones for the best."""
+    return ann.approximate_chunk_search(_t(spark, root, "search_requests"), _t(spark, root, "chunk_vectors"), spare=spare)
 
-    return approximate_chunk_search(_t(spark, root, "search_requests"), _t(spark, root, "chunk_vectors"))
+
+def approximate_vector_search_recall(spark: SparkSession, root: str, spare: int = ann.SPARE) -> DataFrame:
+    """Per request, the share of the exact search's episodes that the approximate search finds."""
+    return ann.recall_per_request(chunk_search(spark, root), approximate_vector_search(spark, root, spare))
+
+
+def judged_search_quality(spark: SparkSession, root: str, hits: DataFrame | None = None) -> DataFrame:
+    """How well the top five episodes match human judgments; ``hits`` are those of the chunk search by default."""
+    return S.judged_quality(chunk_search(spark, root) if hits is None else hits, _t(spark, root, "search_relevance_labels"))
+
+
+def index_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per file, how long its commits waited for the index, and how many still wait."""
+    return IX.index_freshness(_t(spark, root, "chunk_vectors"), _t(spark, root, "clean_changes"))
 
 
 def semantic_search_relevance(spark: SparkSession, root: str) -> DataFrame:

@@ -62,6 +62,14 @@ SEARCH_REQUEST_SCHEMA = T.StructType(
     ]
 )
 
+RELEVANCE_LABEL_SCHEMA = T.StructType(
+    [
+        T.StructField("query_id", T.LongType()),
+        T.StructField("filename", T.StringType()),
+        T.StructField("relevance", T.IntegerType()),
+    ]
+)
+
 MODEL_CALL_SCHEMA = T.StructType(
     [
         T.StructField("call_id", T.LongType()),
@@ -90,6 +98,7 @@ SCHEMAS = {
     "clean_changes": CHANGE_SCHEMA,
     "chunk_vectors": CHUNK_VECTOR_SCHEMA,
     "search_requests": SEARCH_REQUEST_SCHEMA,
+    "search_relevance_labels": RELEVANCE_LABEL_SCHEMA,
     "model_calls": MODEL_CALL_SCHEMA,
     "noise_phrases": NOISE_PHRASE_SCHEMA,
 }

@@ -43,3 +43,8 @@ def test_search_scores_cells_without_pairs(spark, root):
 def test_filters_reach_the_scan(spark, root):
     p = plan(reports.poison_files(spark, root))
     assert "PushedFilters: [IsNotNull(stage), EqualTo(stage,transcribe)" in p
+
+
+def test_one_question_needs_no_python(spark, root):
+    p = plan(search.answer_one_query(spark, root))
+    assert "TakeOrderedAndProject" in p and "Python" not in p and "Pandas" not in p
