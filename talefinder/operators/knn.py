@@ -139,11 +139,11 @@ def _cell_scorer(k: int, presence_dim: int, per_file: bool):
 def grid(n_queries: int, n_items: int, parallel: int, block_rows: int = BLOCK_ROWS) -> tuple[int, int]:
     """Number of query blocks and item blocks.
 
-    No block exceeds ``block_rows``. While there are fewer cells than tasks that
-    could run at once, the side is split whose split copies fewer rows.
+    No block exceeds ``block_rows``. While there are fewer than two cells for each
+    task that could run at once, the side is split whose split copies fewer rows.
     """
     q, c = max(1, -(-n_queries // block_rows)), max(1, -(-n_items // block_rows))
-    while q * c < parallel:
+    while q * c < 2 * parallel:
         costs = {
             "items": n_queries * c if n_items >= 2 * c * LEAST_ROWS else None,
             "queries": n_items * q if n_queries >= 2 * q * LEAST_ROWS else None,

@@ -144,8 +144,9 @@ def answer_one(spark: SparkSession, text: str, changes: DataFrame, k: int = TOP_
     scored = rows.select("*", token_buckets("transcript_text", dim).alias("_b")).select(
         "*", F.size(F.array_intersect("_b", F.array(*map(F.lit, buckets)).cast("array<int>"))).alias("_shared")
     )
-    score = F.round(F.col("_shared") / F.sqrt(F.lit(len(buckets)) * F.size("_b")), knn.ROUND_DIGITS)
-    best = scored.where("_shared > 0").withColumn("score", score).orderBy(F.desc("score"), "filename").limit(k)
+    score = F.round(F.col("_shared") / F.sqrt(F.nullif(F.lit(len(buckets)) * F.size("_b"), F.lit(0))), knn.ROUND_DIGITS)
+    # Filtered after the limit: before it, the filter would work out every text's buckets a second time.
+    best = scored.withColumn("score", score).orderBy(F.desc_nulls_last("score"), "filename").limit(k).where("score > 0")
     rank = F.row_number().over(Window.orderBy(F.desc("score"), "filename")).cast("int")  # over k rows
     return best.select(
         rank.alias("rank"), "filename", "score", heading("series", "episode").alias("heading"), snippet("transcript_text").alias("snippet")

@@ -56,5 +56,5 @@ def test_grid_bounds_blocks_and_fills_the_cluster():
     q, c = knn.grid(1_000_000, 10_000_000, 8)
     assert 1_000_000 / q <= knn.BLOCK_ROWS and 10_000_000 / c <= knn.BLOCK_ROWS
     q, c = knn.grid(6_000, 6_000, 8)
-    assert q * c == 8 and max(q, c) == 4
+    assert (q, c) == (4, 4)
     assert knn.grid(1, 10, 8) == (1, 1) and knn.grid(0, 0, 8) == (1, 1)
