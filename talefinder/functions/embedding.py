@@ -11,6 +11,8 @@ needs no model, and it is deterministic on every executor.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -67,6 +69,33 @@ def presence_vector(buckets: Column | str, dim: int = DEFAULT_DIM) -> Column:
     return F.pandas_udf(dense, T.ArrayType(T.FloatType()))(_col(buckets))
 
 
+def count_vector(text: Column | str, dim: int) -> Column:
+    """A ``dim``-long float array that counts the text's tokens per bucket, repeats included; null for null text."""
+
+    def counts(col: pd.Series) -> pd.Series:
+        return pd.Series([None if b is None else np.bincount(np.asarray(b, np.int64), minlength=dim).astype(np.float32) for b in col])
+
+    return F.pandas_udf(counts, T.ArrayType(T.FloatType()))(F.transform(tokens(text), lambda t: token_bucket(t, dim)))
+
+
+@dataclass(frozen=True)
+class Embedder:
+    """An embedding model for documents and queries alike.
+
+    ``embed`` turns a text column into a column of float arrays; null text must
+    give null and cost nothing. For a hosted model that is
+    ``lambda text: inference.embed(text, HttpEmbedding(...))``.
+    """
+
+    model_id: str
+    embed: Callable[[Column], Column]
+
+
+#: Models that need no service: which tokens a text holds, and how often.
+HASHED_TOKENS = Embedder(f"hashed-presence-{DEFAULT_DIM}", lambda text: presence_vector(token_buckets(text)))
+TOKEN_COUNTS = Embedder("token-counts-64", lambda text: count_vector(text, 64))
+
+
 def word_windows(text: Column | str, size: int = 128, overlap: int = 32) -> Column:
     """Overlapping word windows of a text, as ``array<struct<chunk_id, chunk_text>>``.
 

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from talefinder.functions.embedding import DEFAULT_DIM, token_buckets
+from talefinder.functions.embedding import DEFAULT_DIM, Embedder, token_buckets
 from talefinder.functions.text import heading, normalise_text, snippet, strip
 from talefinder.operators import knn
 from talefinder.operators.changefeed import current_rows
 from talefinder.operators.index import current_entries, non_blank, transcript_index
-from talefinder.operators.requests import searchable
+from talefinder.operators.requests import normalize_queries, searchable
 from talefinder.session import shared_dir
 
 TOP_K = 5
@@ -89,6 +89,23 @@ def search_episodes(requests: DataFrame, chunks: DataFrame, changes: DataFrame,
     return out.select("query_id", "rank", "filename", "score", "heading", "snippet")
 
 
+def search_by_model(requests: DataFrame, entries: DataFrame, changes: DataFrame, embedder: Embedder, k: int = TOP_K) -> DataFrame:
+    """Top-``k`` episodes per request text, by the embedding model that ``entries`` were made with.
+
+    ``entries`` are the model's current index entries. Every distinct text is
+    embedded once.
+    """
+    asked = normalize_queries(requests)
+    texts = asked.groupBy("query_text").agg(F.min("query_id").alias("qid"))
+    model = F.lit(embedder.model_id).alias("model")
+    queries = texts.select("qid", model, embedder.embed(F.col("query_text")).alias("vec"))
+    items = entries.select("filename", "chunk_id", model, F.col("embedding").alias("vec"))
+    found = knn.top_k_candidates(queries, items, k, n_queries=requests.count(), n_items=entries.count(), per_file=True)
+    hits = asked.join(texts, "query_text").join(knn.rank(found, k, per_file=True), "qid")
+    shown = transcript_index(changes).select("filename", "series", "episode")
+    return hits.join(shown, "filename", "left").select("query_id", "rank", "filename", "series", "episode", "score")
+
+
 def hit_counts(requests: DataFrame, hits: DataFrame) -> DataFrame:
     """Hits per non-blank request (0 to k) and whether it found nothing."""
     per = hits.groupBy("query_id").agg(F.count("*").alias("_n"))
@@ -230,6 +247,7 @@ __all__ = [
     "never_found",
     "recall_at_k",
     "search_episodes",
+    "search_by_model",
     "search_text",
     "vector_top_k",
     "with_display",
