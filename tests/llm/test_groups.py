@@ -104,7 +104,7 @@ def test_vector_groups(spark, monkeypatch):
     pairs = [(i, j) for i in range(len(rows)) for j in range(i) if unit[i] is not None and unit[j] is not None and len(unit[i]) == len(unit[j]) and unit[i] @ unit[j] >= 0.9]
     label, links = groups_of(len(rows), pairs), np.bincount(np.array(pairs).ravel(), minlength=len(rows))
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, n_links int")
-    for block in (50, 8192):
+    for block in (20, 50, 8192):
         monkeypatch.setattr(vectors, "BLOCK", block)
         got = {r["vec_id"]: r for r in vectors.near_duplicate_vectors(table).collect()}
         assert len(got) == len(rows)
@@ -114,3 +114,15 @@ def test_vector_groups(spark, monkeypatch):
         assert sum(got[i]["component_id"] == label[i] for i in range(len(vectors_))) >= 0.97 * len(vectors_)
         assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got.values() if r["vec_id"] is not None)
     assert vectors.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_cells_bring_near_vectors_together_and_keep_dense_groups_whole():
+    rng = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    spread, dense = unit(rng.standard_normal((4000, 48))), unit(1 + rng.standard_normal((2000, 48)) * 0.01)
+    near = unit(spread + rng.standard_normal(spread.shape) * 0.06)
+    assert np.einsum("ij,ij->i", spread, near).min() > 0.8
+    cells = vectors.fit_cells(np.concatenate([spread, dense]), 6, 0.9, 0.98)
+    assert (cells(spread) == cells(near)).any(axis=1).mean() > 0.98
+    assert np.unique(cells(spread)[:, 0], return_counts=True)[1].max() < 1000
+    assert (vectors.fit_cells(dense, 6, 0.9, 0.98)(dense) == 0).all()
