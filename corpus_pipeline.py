@@ -30,9 +30,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
     groups = simhash.simhash_groups(docs.select(row.alias("row"), "text"), key="row", width=3, distance=3)
     firsts = groups.where("row = component_id").groupBy(F.xxhash64("row").alias("first"), "row").agg(F.count("*").alias("copies"))
-    kept = docs.join(firsts, (F.xxhash64(row) == F.col("first")) & row.eqNullSafe(F.col("row")))
+    whole = docs.select(F.struct("*").alias("doc"), row.alias("own"))  # columns of docs keep their names inside doc
+    kept = whole.join(firsts, (F.xxhash64("own") == F.col("first")) & F.col("own").eqNullSafe(F.col("row")))
     once, more = kept.where("copies = 1"), kept.where("copies > 1")
-    return once.select(docs.columns).unionByName(more.dropDuplicates(["row"]).select(docs.columns))
+    return once.select("doc.*").unionByName(more.dropDuplicates(["row"]).select("doc.*"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def mix(
     may swap places. Columns of ``docs`` keep their names inside ``doc``.
     """
     rows = docs.select(
-        F.struct(*(carry or docs.columns)).alias("doc"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+        F.struct(*(carry or ["*"])).alias("doc"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
         F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias("draw"),
     )
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))

@@ -190,7 +190,7 @@ def with_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "p
     pass through as they are.
     """
     hand_over_few(docs.sparkSession)
-    kept = docs.select([c for c in docs.columns if c == text or c not in (ids, restored)])
+    kept = docs.drop(*(c for c in (ids, restored) if c and c != text))
     added = [StructField(ids, ArrayType(IntegerType()))] + ([StructField(restored, BooleanType())] if restored else [])
     schema, at = StructType([*kept.schema.fields, *added]), kept.columns.index(text)
 

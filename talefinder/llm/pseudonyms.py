@@ -167,6 +167,6 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
     result = _with(finds, lambda found: F.struct(joined(found).alias("text"), changed(found).alias("n")))
     # Every find holds a digit, an at sign or an assignment; most texts hold none and skip the search.
     made = F.when(value.rlike("[0-9@=:]"), result).otherwise(F.struct(value.alias("text"), F.lit(0).alias("n")))
-    out = docs.withColumn("__made", made)
-    columns = {text: F.col("__made.text")} | ({count: F.col("__made.n")} if count else {})
-    return out.withColumns(columns).drop("__made")
+    name = "_".join(["made", *docs.columns])  # longer than any column of docs
+    of = lambda field: F.col(f"`{name}`.{field}")
+    return docs.withColumn(name, made).withColumns({text: of("text")} | ({count: of("n")} if count else {})).drop(name)

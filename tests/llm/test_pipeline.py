@@ -26,6 +26,16 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((r["doc_id"], r["text"]) for r in kept.where("doc_id is not null").collect()) == [(3, text.upper()), (3, rows[3][1]), (8, "")]
 
 
+def test_other_columns_pass_through_whatever_their_names(spark):
+    names = ["row", "own", "first", "copies", "doc", "source_size", "target", "size", "draw", "key", "made"]
+    rows = [(i, f"number {i} of some plain words that say little but say it well " * 3, "en", None, 1, *range(len(names))) for i in range(12)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{n}` int" for n in names))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, "").checkpoint()
+    assert docs.columns[5:] == [*names, "piece_ids"]
+    assert docs.count() and all(tuple(r)[5:-1] == tuple(range(len(names))) for r in docs.collect())
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
