@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -28,7 +30,9 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_other_columns_pass_through_whatever_their_names(spark):
     names = ["row", "own", "first", "copies", "doc", "source_size", "target", "size", "draw", "key", "made"]
-    rows = [(i, f"number {i} of some plain words that say little but say it well " * 3, "en", None, 1, *range(len(names))) for i in range(12)]
+    letters = random.Random(6)
+    words = ["".join(letters.choices("abcdefghij", k=6)) for _ in range(2000)]
+    rows = [(i, " ".join(letters.sample(words, 40)), "en", None, 1, *range(len(names))) for i in range(12)]
     docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{n}` int" for n in names))
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "").checkpoint()
