@@ -182,3 +182,21 @@ def test_refresh_resumes(spark, work):
     first = bag(refresh(spark, cfg).collect())
     assert len(first) == 6
     assert bag(refresh(spark, cfg).collect()) == first
+
+
+def test_refresh_into_named_tables(spark, work):
+    folder = f"{work}/in"
+    _write(folder, "S01E01.mp3", "egy két".encode())  # made-up episode: text stands in for audio
+    own = os.path.basename(work).replace("-", "_")
+    of = lambda stage: RefreshConfig(
+        folder=folder, work=f"{work}/{stage}", speech=Utf8Speech(), rewriter=CollapseWhitespaceRewriter(CLEANING_INSTRUCTION),
+        raw_table=f"{own}_{stage}.heard", clean_table=f"{own}_{stage}.cleaned", index_table=f"{own}_{stage}.entries",
+    )
+    rows = lambda stage: [spark.table(f"{own}_{stage}.{t}").count() for t in ("heard", "cleaned", "entries")]
+    refresh(spark, of("dev"))
+    assert rows("dev") == [1, 1, 1]
+    _write(folder, "S01E02.mp3", "három".encode())
+    refresh(spark, of("prod"))
+    assert (rows("dev"), rows("prod")) == ([1, 1, 1], [2, 2, 2])
+    refresh(spark, of("dev"))
+    assert rows("dev") == [2, 2, 2]
