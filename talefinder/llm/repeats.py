@@ -10,7 +10,9 @@ more. The first digit of a suffix is the least hash among the half-length
 strings in its window: equal windows have equal ones, and neighbouring suffixes
 mostly share it, so they are sorted as runs. The second digit is the run's whole
 text. Only runs that share the first but not the second with others (the ends of
-repeated passages) go on to the last digit, their single windows.
+repeated passages) go on to the last digit, their single windows. Windows that
+come again within one run (a short pattern said over and over) are found in the
+text itself, when it is cut.
 
 Digits are 64-bit hashes, computed by doubling over each text. Groups are formed
 by Spark's shuffles; no group is gathered in a task.
@@ -29,6 +31,7 @@ from talefinder.llm.batches import hand_over_few
 from talefinder.session import shared_dir
 
 RUN = 256  # most suffixes in a run; runs cover contiguous bytes as long as it is below the length
+SHORT = 64  # bytes of the strings that tell whether a text repeats itself closely
 SLICE_BYTES = 1 << 20
 
 
@@ -129,16 +132,31 @@ def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held[["key", "start"]]
 
 
-def _cut(text: Column, spans: Column) -> Column:
-    """Struct of the bytes outside ``spans`` (arrays of [from, to) pairs) and the number of removed runs."""
+def _own_repeats(text: str, length: int, size: int) -> Iterator[tuple[int, int]]:
+    """[from, to) of the windows that come again within RUN bytes; others that come again in the same slice may be among them."""
+    for offset, data in _slices(text, length, size):
+        # Such windows overlap, so each short string in the first comes again as soon: one in every window is enough to tell.
+        probes = range(0, len(data) - SHORT, length - SHORT + 1)
+        if any(data.find(data[x : x + SHORT], x + 1, x + SHORT + RUN - 1) >= 0 for x in probes):
+            full, _ = _window_hashes(data, length)
+            order = np.argsort(full, kind="stable")
+            same = full[order[1:]] == full[order[:-1]]
+            at = np.sort(order[np.r_[same, False] | np.r_[False, same]])
+            if len(at):
+                new = np.flatnonzero(np.r_[True, np.diff(at) > 1])
+                yield from zip((at[new] + offset).tolist(), (at[np.r_[new[1:], len(at)] - 1] + offset + length).tolist())
+
+
+def _cut(text: Column, spans: Column, length: int, size: int) -> Column:
+    """Struct of the bytes outside ``spans`` (arrays of [from, to) pairs) and the text's own close repeats, and the number of removed runs."""
 
     @F.pandas_udf("kept binary, n_spans long")
     def cut(texts: pd.Series, lists: pd.Series) -> pd.DataFrame:
         kept, n_spans = [], []
         for text, spans in zip(texts, lists):
             data, parts, end, n = text.encode("utf-8", "surrogatepass"), [], 0, 0
-            for packed in () if spans is None else sorted(spans, key=lambda s: s["from"]):
-                start, to = packed["from"], packed["to"]
+            found = [] if spans is None else [(s["from"], s["to"]) for s in spans]
+            for start, to in sorted([*found, *_own_repeats(text, length, size)]):
                 if start > end or not n:
                     parts.append(data[end:start])
                     n += 1
@@ -183,6 +201,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         .select("key", "from", "to")
     )
     removed = whole.unionByName(ends).groupBy("key").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
-    return rows.join(removed, "key", "left").withColumn("cut", _cut(F.col("text"), F.col("spans"))).select(
+    return rows.join(removed, "key", "left").withColumn("cut", _cut(F.col("text"), F.col("spans"), length, slice_bytes)).select(
         F.col("id").alias(key), F.octet_length("text").cast("long").alias("n_bytes"), "cut.kept", "cut.n_spans"
     )

@@ -136,6 +136,14 @@ def test_repeats(spark, slice_bytes):
     assert sorted(got) == sorted(want)
 
 
+@pytest.mark.parametrize("pattern, size, removed", [("a", 500, 500), ("a", 400, 0), ("word ", 401, 0), ("word ", 405, 405), ("a line of some words, again\n", 655, 655)])
+def test_a_lone_text_that_repeats_itself(spark, pattern, size, removed):
+    before, after = "Before it.", "After it?"
+    text = before + (pattern * size)[:size] + after
+    kept = repeats.remove_repeats(table(spark, [(1, text), (2, "another text " + before)])).orderBy("doc_id").first()["kept"].decode()
+    assert kept == (before + after if removed else text)
+
+
 def test_no_texts_have_no_repeats(spark):
     assert repeats.remove_repeats(table(spark, [])).count() == 0
 
