@@ -24,10 +24,21 @@ PATTERNS = {
     "access_key": rf"(?<![{WORD}])(?:AKIA|ASIA)[A-Z0-9]{{16}}(?![{WORD}])",
     "date": rf"(?<![{WORD}./\-])(?:[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{2}}\.[0-9]{{2}}\.[0-9]{{4}}|[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}})(?![{WORD}])",
     "address": rf"(?<![{WORD}.])(?:[0-9]{{1,3}}\.){{3}}[0-9]{{1,3}}(?![{WORD}]|\.[0-9])",
-    "card": rf"(?<![{WORD}+.\-])[0-9](?:[ \-]?[0-9]){{12,18}}(?![{WORD}])",
-    "phone": rf"(?<![{WORD}+])(?:\+[0-9]{{1,3}}[ .\-]?(?:\([0-9]{{1,4}}\)|[0-9]{{1,4}})(?:[ .\-]?[0-9]{{2,4}}){{2,4}}|\([0-9]{{3}}\) ?[0-9]{{3}}[.\-][0-9]{{4}}|[0-9]{{3}}-[0-9]{{3}}-[0-9]{{4}})(?![{WORD}])",
-    "social_security": rf"(?<![{WORD}\-])[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}(?![{WORD}\-])",
 }
+SOCIAL_SECURITY = rf"(?<![{WORD}\-])[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}(?![{WORD}\-])"
+LOCAL_PHONE = rf"[0-9]{{3}}-[0-9]{{3}}-[0-9]{{4}}(?![{WORD}])"
+ONE_CARD = rf"[0-9]{{13,19}}(?![{WORD}])|(?:[0-9]{{4}}[ \-]){{3}}[0-9]{{4}}(?![{WORD}]|[ \-][0-9]{{4}}(?![0-9]))"
+#: A separator and another find. Cards and phones, whose length varies, end there.
+NEXT = rf"[ .\-](?:{'|'.join([PATTERNS[kind] for kind in ('email', 'date', 'address')] + [SOCIAL_SECURITY, LOCAL_PHONE, ONE_CARD])})"
+#: Numbers after +1 have ten digits. Others are whole from eight digits on, country code included.
+PHONE_PART = rf"(?!(?<={r'[0-9][ ().\-]{0,2}' * 7}[0-9]){NEXT})[ .\-]?[0-9]{{2,4}}"
+PATTERNS |= {
+    "card": rf"(?<![{WORD}+.\-])[0-9](?:[ \-]?[0-9]){{12}}(?:(?!{NEXT})[ \-]?[0-9]){{0,6}}(?![{WORD}])",
+    "phone": rf"(?<![{WORD}+])(?:\+1[ .\-]?(?:\([0-9]{{3}}\)|[0-9]{{3}})[ .\-]?[0-9]{{3}}[ .\-]?[0-9]{{4}}|\+[0-9]{{1,3}}[ .\-]?(?:\([0-9]{{1,4}}\)|[0-9]{{1,4}})(?:{PHONE_PART}){{2,4}}|\([0-9]{{3}}\) ?[0-9]{{3}}[.\-][0-9]{{4}}|{LOCAL_PHONE})(?![{WORD}])",
+    "social_security": SOCIAL_SECURITY,
+}
+#: Digits of a card number, the usual length first.
+CARD_LENGTHS = (16, 15, 14, 13, 19, 18, 17)
 FIND = "|".join(PATTERNS.values())
 ROUNDS = 8
 #: Days from 1900-01-01 to 2099-12-31 are exactly 17 times 4297.
@@ -82,13 +93,22 @@ def _with(value: Column, f) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """Issuer digit kept, the rest permuted, check digit made anew; other numbers stay."""
-    def change(d: Column) -> Column:
-        payload, rest = F.slice(d, 1, F.size(d) - 1), F.slice(d, 2, F.size(d) - 2)
+    """Issuer digit kept, the rest permuted, check digit made anew; other numbers stay.
+
+    Short numbers may stand around the card's own (an expiry date), so all whole groups of digits of a card's length are tried.
+    """
+    def valid(d: Column) -> Column:
+        return (_check_sum(F.slice(d, 1, F.size(d) - 1)) + F.element_at(d, -1)) % 10 == 0
+
+    def change(card: Column, d: Column) -> Column:
+        rest = F.slice(d, 2, F.size(d) - 2)
         new = F.concat(F.slice(d, 1, 1), permute(rest, _repeat(10, rest), key, "card"))
         check = _with(new, lambda p: F.concat(p, F.array((10 - _check_sum(p) % 10) % 10)))
-        return F.when((_check_sum(payload) + F.element_at(d, -1)) % 10 == 0, _refill(value, check)).otherwise(value)
-    return _with(_digits(value), change)
+        return F.replace(value, card, _refill(card, check))
+
+    groups = lambda n: F.regexp_extract_all(value, F.lit(rf"(?<![0-9])(?=((?:[0-9][ \-]?){{{n - 1}}}[0-9])(?![0-9]))"), F.lit(1))
+    cards = F.filter(F.flatten(F.array(*map(groups, CARD_LENGTHS))), lambda c: _with(_digits(c), valid))
+    return _with(F.get(cards, F.lit(0)), lambda card: F.when(card.isNull(), value).otherwise(_with(_digits(card), lambda d: change(card, d))))
 
 
 def _number(value: Column, key: str, kind: str, last: int) -> Column:
