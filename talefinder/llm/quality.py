@@ -6,12 +6,16 @@ from how often their votes occur together over the whole corpus, how reliable
 each one is and how likely each combination of votes means junk. These posterior
 labels train a linear scorer on hashed words and word shapes, which then judges
 every text, also where the labellers are silent.
+
+Toxic texts are often well written, so labellers of abusive words are weighed
+apart from the others. Their posterior lowers a text's score by itself.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
@@ -21,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from talefinder.llm.abuse import CONTEMPT, INSULT, KINDS
 from talefinder.llm.batches import hand_over_few
 
 WORD_BUCKETS, SHAPE_BUCKETS = 1 << 16, 1 << 10
@@ -34,7 +39,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class WordCodes(dict):
-    """Per word: its bucket, its shape's bucket, and flags for capitals, symbols and bare marks."""
+    """Per word: its bucket, its shape's bucket, and flags for capitals, symbols, bare marks and abuse."""
 
     def __missing__(self, word: str) -> int:
         if len(self) > KEPT_WORDS:  # the first words seen are the frequent ones
@@ -51,7 +56,8 @@ class WordCodes(dict):
         return self._keep(word, plain, shape, flags)
 
     def _keep(self, word: str, plain: str, shape: str, flags: int) -> int:
-        bucket = xxhash.xxh64_intdigest(plain.lower()) % WORD_BUCKETS
+        plain = plain.lower()
+        bucket, flags = xxhash.xxh64_intdigest(plain) % WORD_BUCKETS, flags | KINDS.get(plain, 0) << 3
         code = self[word] = bucket | xxhash.xxh64_intdigest(shape) % SHAPE_BUCKETS << 16 | flags << 26
         return code
 
@@ -73,24 +79,36 @@ def _repeats(codes: np.ndarray) -> tuple[int, int]:
 LABELLERS = {"shouting": 0.5, "symbols": 0.3, "debris": 0.2, "stutter": 0.2, "recital": 0.6, "few plain words": 0.3}
 
 
+#: Labellers of toxic texts; their votes follow those above.
+ABUSE_LABELLERS = ("insult", "contempt", "several abusive words")
+ABUSE_BIT = len(LABELLERS)
+
+
+def _abuse_votes(codes: np.ndarray) -> int:
+    """One bit per labeller that calls the text toxic."""
+    kinds = codes[codes >= 1 << 29] >> 29
+    return int((kinds == INSULT).any()) | int((kinds == CONTEMPT).any()) << 1 | (len(kinds) > 1) << 2
+
+
 def votes(text: str | None) -> int:
-    """One bit per labeller that calls the text junk."""
+    """One bit per labeller that calls the text junk or toxic."""
     codes = _codes(text)
+    abuse = _abuse_votes(codes) << ABUSE_BIT
     if len(codes) < SHORT:
-        return 0
+        return abuse
     flags, (again, seen) = codes >> 26, _repeats(codes)
     # Long texts repeat most of their words by nature, so only shorter ones can be recitals.
     shares = [np.count_nonzero(flags & bits) / len(codes) for bits in (1, 2, 4)]
     shares += [again / len(codes), seen / len(codes) if len(codes) < 1000 else 0, np.count_nonzero(flags & 6) / len(codes)]
-    return sum((share >= least) << i for i, (share, least) in enumerate(zip(shares, LABELLERS.values())))
+    return abuse | sum((share >= least) << i for i, (share, least) in enumerate(zip(shares, LABELLERS.values())))
 
 
-def vote_posteriors(counts: dict[int, int], rounds: int = 100) -> dict[int, float]:
-    """Probability of junk for each combination of votes, from how often each occurs."""
+def vote_posteriors(counts: dict[int, int], rounds: int = 100, labellers: int = len(LABELLERS)) -> dict[int, float]:
+    """Probability of junk (or toxicity) for each combination of votes, from how often each occurs."""
     patterns = np.array(list(counts), np.int64)
     n = np.array(list(counts.values()), float)
-    fired = (patterns[:, None] >> np.arange(len(LABELLERS)) & 1).astype(float)
-    junk, hit, slip = 0.2, np.full(len(LABELLERS), 0.3), np.full(len(LABELLERS), 0.01)
+    fired = (patterns[:, None] >> np.arange(labellers) & 1).astype(float)
+    junk, hit, slip = 0.2, np.full(labellers, 0.3), np.full(labellers, 0.01)
     posterior = np.zeros(len(n))
     for _ in range(rounds):
         of = lambda p: np.exp(fired @ np.log(p) + (1 - fired) @ np.log(1 - p))
@@ -115,14 +133,22 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Scorer:
-    """Weights of a linear model over the features of a text."""
+    """Weights of a linear model over the features of a text, and how likely each combination of abuse votes means toxic."""
 
     weights: np.ndarray
     bias: float
+    toxic: tuple[float, ...] = (0.0,) * (1 << len(ABUSE_LABELLERS))
 
     def score(self, text: str | None) -> float:
-        """Probability that a text is good; a text without words has no evidence against it but no use: 0."""
+        """Probability that a text is well made; a text without words has no evidence against it but no use: 0."""
+        return self._made_well(_codes(text))
+
+    def worth(self, text: str | None) -> float:
+        """Probability that a text is good: the lesser of those that it is well made and that it is not toxic."""
         codes = _codes(text)
+        return min(self._made_well(codes), 1 - self.toxic[_abuse_votes(codes)])
+
+    def _made_well(self, codes: np.ndarray) -> float:
         if not len(codes):
             return 0.0
         w, (again, seen) = self.weights, _repeats(codes)
@@ -159,7 +185,12 @@ def train(docs: DataFrame, text: str = "text", sample: int = 4000, seed: int = 1
     counts = {r["votes"]: r["n"] for r in docs.select(vote(F.col(text)).alias("votes")).groupBy("votes").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return None
-    posterior = vote_posteriors(counts)
+    junk, abuse = Counter(), Counter(dict.fromkeys(range(1 << len(ABUSE_LABELLERS)), 0))
+    for vote_bits, n in counts.items():
+        junk[vote_bits % (1 << ABUSE_BIT)] += n
+        abuse[vote_bits >> ABUSE_BIT] += n
+    posterior, toxic = vote_posteriors(junk), vote_posteriors(abuse, labellers=len(ABUSE_LABELLERS))
+    toxic = (0.0, *(toxic[v] for v in range(1, len(toxic))))  # silence is no evidence
 
     @F.pandas_udf("votes long, index array<int>, value array<float>")
     def labelled(texts: pd.Series) -> pd.DataFrame:
@@ -168,10 +199,11 @@ def train(docs: DataFrame, text: str = "text", sample: int = 4000, seed: int = 1
 
     drawn = docs.select(text).where(F.rand(seed) < sample / sum(counts.values())).select(labelled(F.col(text)).alias("r")).select("r.*").collect()
     if not drawn:
-        return fit([features("")], np.ones(1))
-    return fit([(np.array(r["index"], np.int64), np.array(r["value"])) for r in drawn], np.array([1 - posterior.get(r["votes"], 0.5) for r in drawn]))
+        return replace(fit([features("")], np.ones(1)), toxic=toxic)
+    scorer = fit([(np.array(r["index"], np.int64), np.array(r["value"])) for r in drawn], np.array([1 - posterior.get(r["votes"] % (1 << ABUSE_BIT), 0.5) for r in drawn]))
+    return replace(scorer, toxic=toxic)
 
 
 def quality(text: Column | str, scorer: Scorer) -> Column:
-    """Probability that a text is good. Null and blank texts score 0."""
-    return F.pandas_udf(lambda texts: pd.Series([scorer.score(t) for t in texts], dtype="float64"), "double")(text)
+    """Probability that a text is good: well made and not toxic. Null and blank texts score 0."""
+    return F.pandas_udf(lambda texts: pd.Series([scorer.worth(t) for t in texts], dtype="float64"), "double")(text)
