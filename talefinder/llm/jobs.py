@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talefinder.llm import mixing, packing, pieces, pseudonyms, quality, repeats, simhash, sketches, urls, vectors
+from talefinder.llm import alignment, mixing, packing, pieces, pseudonyms, quality, repeats, simhash, sketches, slack, urls, vectors
 
 #: Host, path prefix and verdict of the URL rules.
 URL_RULES = [
@@ -95,3 +95,16 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with personal data replaced by pseudonyms, and how many values were."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymise(docs, pseudonym_key(), count="n_replaced")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the piece vocabulary cut each document, and how usual its linked ids are in the corpus."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.aligned_texts(_table(spark, folder, "documents"), *files, digest=True)
+    return alignment.with_pair_counts(aligned).withColumnRenamed("groups", "groups_sha256")
+
+
+def fewest_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document goes when all are packed into as few sequences of 1,024 tokens as possible."""
+    pieces = slack.token_pieces(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return slack.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")), "doc_id", "piece")

@@ -176,14 +176,12 @@ def prove_rows(rows: DataFrame, group: str, key: str, leaf: str = "leaf") -> Dat
     right, ``-`` where there is none. An empty table has no proofs. All columns of
     ``rows`` pass through, so select few: they are shuffled with the digests.
     """
-    spark = rows.sparkSession
-    path = new_work_dir(spark, "manifest")
+    path = new_work_dir(rows.sparkSession, "manifest")
     named = rows.select(
         F.struct("*").alias("row"), F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree"),
         F.col(key).alias("key"), F.unhex(leaf).alias("digest"),
     )
-    named.write.parquet(f"{path}/leaves")  # so that digests are not worked out again to find the ranges
-    groups = plant(numbered(spark.read.schema(named.schema).parquet(f"{path}/leaves"), "tree", "key", "digest"), f"{path}/groups")
+    groups = plant(numbered(named, "tree", "key", "digest"), f"{path}/groups")
     subroots = groups.roots().select(F.lit("").alias("tree"), F.col("tree").alias("member"), "digest")
     top = plant(numbered(subroots, "tree", "member"), f"{path}/top")
     root = top.roots().select(F.lower(F.hex("digest"))).first()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talefinder.session import shared_dir
+from talefinder.session import new_work_dir
 
 _ROW_BITS = 33  # a row's number within its partition takes the lower bits of monotonically_increasing_id
 
@@ -15,10 +15,13 @@ def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
 
     Rows are dealt out by ranges of group and order, so a large group spreads
     over many tasks; only the number of rows of each group in each partition is
-    summed up. ``group`` must not be null. The result stands on a checkpoint, so
-    numbers stay the same if an executor is lost.
+    summed up. ``group`` must not be null. ``rows`` are written first, since they
+    are read twice, and the result stands on a checkpoint, so numbers stay the
+    same if an executor is lost.
     """
-    shared_dir(rows.sparkSession)
+    path = f"{new_work_dir(rows.sparkSession, 'numbered')}/rows"
+    rows.write.parquet(path)
+    rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
     keys = (group, *order)
     dealt = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("at", F.monotonically_increasing_id())
     dealt = dealt.withColumn("part", F.shiftright("at", _ROW_BITS)).checkpoint()
