@@ -14,7 +14,7 @@ piece passes for each prefix, so ids equal those of the model's own encoder.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
 import ahocorasick
 import numpy as np
@@ -190,26 +190,26 @@ def with_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "p
     pass through as they are.
     """
     hand_over_few(docs.sparkSession)
-    kept = docs.drop(*(c for c in (ids, restored) if c and c != text))
-    added = [StructField(ids, ArrayType(IntegerType()))] + ([StructField(restored, BooleanType())] if restored else [])
-    schema, at = StructType([*kept.schema.fields, *added]), kept.columns.index(text)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(model)
-        for batch in batches:
-            texts = batch.column(at).to_pylist()
-            for part in slices(texts):
-                some = texts[part]
-                encoded = own.encode(some)
-                bounds = np.r_[0, np.cumsum([len(e) for e in encoded])].astype(np.int32)
-                missing = pa.array([t is None for t in some])
-                columns = [*batch.slice(part.start, len(some)).columns, pa.ListArray.from_arrays(bounds, np.concatenate(encoded), mask=missing)]
-                if restored:
-                    columns.append(pa.array([own.decode(e.tolist()) == (t or "") for e, t in zip(encoded, some)]))
-                yield pa.RecordBatch.from_arrays(columns, schema.names)
-            pa.default_memory_pool().release_unused()
-
-    return kept.mapInArrow(encode, schema)
+    found = StructType([StructField(ids, ArrayType(IntegerType()))] + ([StructField(restored, BooleanType())] if restored else []))
+
+    none = pa.array([], pa.struct([(ids, pa.list_(pa.int32()))] + ([(restored, pa.bool_())] if restored else [])))
+
+    @F.arrow_udf(found)
+    def encode(texts: pa.Array) -> pa.Array:
+        own, parts = codec(model), [none]
+        for part in slices(texts := texts.to_pylist()):
+            encoded = own.encode(some := texts[part])
+            bounds = np.r_[0, np.cumsum([len(e) for e in encoded])].astype(np.int32)
+            columns = [pa.ListArray.from_arrays(bounds, np.concatenate(encoded), mask=pa.array([t is None for t in some]))]
+            if restored:
+                columns.append(pa.array([own.decode(e.tolist()) == (t or "") for e, t in zip(encoded, some)]))
+            parts.append(pa.StructArray.from_arrays(columns, found.names))
+        return pa.concat_arrays(parts)
+
+    # Only the text goes to Python, and only ids come back. The other columns wait in one struct, so that names can't clash.
+    whole = docs.select(F.struct("*").alias("doc"), encode(F.col(text)).alias("found"))
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in found.names or c == text]
+    return whole.select(*kept, *(F.col("found")[c].alias(c) for c in found.names))
 
 
 def decode_column(ids: Column | str, model: bytes) -> Column:
