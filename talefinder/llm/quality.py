@@ -33,7 +33,8 @@ WORD_BUCKETS, SHAPE_BUCKETS = 1 << 16, 1 << 10
 AGAIN, SEEN = WORD_BUCKETS + SHAPE_BUCKETS, WORD_BUCKETS + SHAPE_BUCKETS + 1
 FEATURES = SEEN + 1
 KEPT_WORDS = 150_000
-SHORT = 10  # words below which the labellers are silent
+SHORT = 10  # a shorter text counts as having so many words, the missing ones in order
+STRETCH = 300  # words among which repetition is measured, since any long text says most of its words again
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -94,12 +95,10 @@ def votes(text: str | None) -> int:
     """One bit per labeller that calls the text junk or toxic."""
     codes = _codes(text)
     abuse = _abuse_votes(codes) << ABUSE_BIT
-    if len(codes) < SHORT:
-        return abuse
-    flags, (again, seen) = codes >> 26, _repeats(codes)
-    # Long texts repeat most of their words by nature, so only shorter ones can be recitals.
-    shares = [np.count_nonzero(flags & bits) / len(codes) for bits in (1, 2, 4)]
-    shares += [again / len(codes), seen / len(codes) if len(codes) < 1000 else 0, np.count_nonzero(flags & 6) / len(codes)]
+    flags, n = codes >> 26, max(len(codes), SHORT)
+    seen = sum(_repeats(codes[at : at + STRETCH])[1] for at in range(0, len(codes), STRETCH))
+    shares = [np.count_nonzero(flags & bits) / n for bits in (1, 2, 4)]
+    shares += [_repeats(codes)[0] / n, seen / n, np.count_nonzero(flags & 6) / n]
     return abuse | sum((share >= least) << i for i, (share, least) in enumerate(zip(shares, LABELLERS.values())))
 
 
