@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +32,18 @@ def tokenizer_file(name: str) -> bytes:
         return file.read()
 
 
+@cache
+def _random_key() -> str:
+    return secrets.token_hex(32)
+
+
 def pseudonym_key() -> str:
-    """The secret behind the pseudonyms, from the environment; a fixed one where none is set, for trials."""
-    return os.environ.get(PSEUDONYM_KEY_VARIABLE, "trial key, not secret")
+    """The secret behind the pseudonyms, from the environment.
+
+    Where none is set, a random one is made for this process: its pseudonyms are
+    as safe, but match those of no other run.
+    """
+    return os.environ.get(PSEUDONYM_KEY_VARIABLE) or _random_key()
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +72,8 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without strings of 400 bytes that occur more than once."""
     cut = repeats.remove_repeats(_table(spark, folder, "documents"))
     return cut.select(
-        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),  # a character cut in two shows as a replacement mark
     )
 
 

@@ -45,7 +45,7 @@ ROUNDS = 8
 DATE_SPLIT = (17, 4297)
 
 
-def permute(values: Column, sizes: Column, key: str, kind: str) -> Column:
+def permute(values: Column, sizes: Column, key: Column, kind: str) -> Column:
     """A keyed permutation of ``values``, where ``values[i]`` stays below ``sizes[i]``.
 
     A Feistel network: in turn, each half is shifted by a keyed digest of the other.
@@ -56,7 +56,7 @@ def permute(values: Column, sizes: Column, key: str, kind: str) -> Column:
         half = F.ceil(F.size(state) / 2).cast("int")
         in_turn = lambda i: (i < half) == (turn % 2 == 0)
         other = F.array_join(F.transform(F.filter(state, lambda s, i: ~in_turn(i)), lambda s: s["v"].cast("string")), ",")
-        digest = F.array(F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), turn.cast("string"), F.size(state).cast("string"), other), 512))
+        digest = F.array(F.sha2(F.concat_ws("|", key, F.lit(kind), turn.cast("string"), F.size(state).cast("string"), other), 512))
         shift = lambda d, i: F.conv(F.substr(d, i % 21 * 6 + 1, F.lit(6)), 16, 10).cast("int")
         moved = F.transform(digest, lambda d: F.transform(state, lambda s, i: F.struct(
             F.when(in_turn(i), F.pmod(s["v"] + shift(d, i), s["n"])).otherwise(s["v"]).alias("v"), s["n"].alias("n")
@@ -92,7 +92,7 @@ def _with(value: Column, f) -> Column:
     return F.transform(F.array(value), f)[0]
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     """Issuer digit kept, the rest permuted, check digit made anew; other numbers stay.
 
     Short numbers may stand around the card's own (an expiry date), so all whole groups of digits of a card's length are tried.
@@ -111,7 +111,7 @@ def _card(value: Column, key: str) -> Column:
     return _with(F.get(cards, F.lit(0)), lambda card: F.when(card.isNull(), value).otherwise(_with(_digits(card), lambda d: change(card, d))))
 
 
-def _number(value: Column, key: str, kind: str, last: int) -> Column:
+def _number(value: Column, key: Column, kind: str, last: int) -> Column:
     """The last ``last`` digits permuted; those before (a country code) kept."""
     def change(d: Column) -> Column:
         kept = F.greatest(F.size(d) - last, F.lit(0))
@@ -120,13 +120,13 @@ def _number(value: Column, key: str, kind: str, last: int) -> Column:
     return _with(_digits(value), change)
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column) -> Column:
     """Four numbers up to 255, permuted; anything else stays."""
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("int"))
     return _with(parts, lambda p: F.when(F.forall(p, lambda x: x < 256), F.array_join(permute(p, _repeat(256, p), key, "address").cast("array<string>"), ".")).otherwise(value))
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     """A real date of 1900 to 2099 becomes another one, written alike."""
     def change(pattern: str) -> Column:
         day = F.date_diff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), F.lit("1900-01-01").cast("date"))
@@ -137,7 +137,7 @@ def _date(value: Column, key: str) -> Column:
     return F.when(F.contains(value, F.lit("-")), change("yyyy-MM-dd")).when(F.contains(value, F.lit("/")), change("MM/dd/yyyy")).otherwise(change("dd.MM.yyyy"))
 
 
-def _letters(value: Column, key: str, kind: str) -> Column:
+def _letters(value: Column, key: Column, kind: str) -> Column:
     """Letters A-Z and a-z and digits permuted within their class; other characters stay."""
     start = lambda c: F.when(c.rlike("^[0-9]$"), 48).when(c.rlike("^[a-z]$"), 97).when(c.rlike("^[A-Z]$"), 65).otherwise(0)
     chars = F.transform(F.regexp_extract_all(value, F.lit("(?s)(.)"), F.lit(1)), lambda c: F.struct(c.alias("c"), start(c).alias("from")))
@@ -148,13 +148,13 @@ def _letters(value: Column, key: str, kind: str) -> Column:
     return _with(chars, change)
 
 
-def _tail(value: Column, head: str, key: str, kind: str) -> Column:
+def _tail(value: Column, head: str, key: Column, kind: str) -> Column:
     """What follows the match of ``head`` is permuted."""
     kept = F.regexp_extract(value, head, 0)
     return F.concat(kept, _letters(F.substr(value, F.length(kept) + 1), key, kind))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one find; the find itself if it is not valid."""
     is_ = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
     # The last two parts of an e-mail address (a provider's domain) are kept.
@@ -180,13 +180,15 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
     values replaced. Null stays null (count 0), empty stays empty, and texts
     without finds come back as they were.
     """
-    value = F.col(text)
-    finds = F.transform(F.regexp_extract_all(value, F.lit(f"({FIND})"), F.lit(1)), lambda m: F.struct(m.alias("old"), pseudonym(m, key).alias("new")))
+    # Read as a table's value, since a literal would show in plans and event logs.
+    secret = docs.sparkSession.createDataFrame([(key,)], "secret string").scalar()
+    name = "_".join(["made", *docs.columns])  # longer than any column of docs
+    value, docs = F.col(text), docs.withColumn(f"{name}_key", secret)
+    finds = F.transform(F.regexp_extract_all(value, F.lit(f"({FIND})"), F.lit(1)), lambda m: F.struct(m.alias("old"), pseudonym(m, F.col(f"{name}_key")).alias("new")))
     joined = lambda found: F.array_join(F.zip_with(F.split(value, FIND), found, lambda gap, f: F.concat(gap, F.coalesce(f["new"], F.lit("")))), "")
     changed = lambda found: F.size(F.filter(found, lambda f: f["old"] != f["new"]))
     result = _with(finds, lambda found: F.struct(joined(found).alias("text"), changed(found).alias("n")))
     # Every find holds a digit, an at sign or an assignment; most texts hold none and skip the search.
     made = F.when(value.rlike("[0-9@=:]"), result).otherwise(F.struct(value.alias("text"), F.lit(0).alias("n")))
-    name = "_".join(["made", *docs.columns])  # longer than any column of docs
     of = lambda field: F.col(f"`{name}`.{field}")
-    return docs.withColumn(name, made).withColumns({text: of("text")} | ({count: of("n")} if count else {})).drop(name)
+    return docs.withColumn(name, made).withColumns({text: of("text")} | ({count: of("n")} if count else {})).drop(name, f"{name}_key")
