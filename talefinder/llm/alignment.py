@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talefinder.llm.batches import hand_over_few
+from talefinder.llm.held import held
 from talefinder.llm.pieces import MARK, slices
 from talefinder.llm.vocabulary import byte_encoding
 from talefinder.session import new_work_dir
@@ -82,7 +84,7 @@ class Aligner:
     def align(self, texts: Sequence[str | None]) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray], list[str]]:
         """Of each text its figures; the linked pairs of all texts, with ``bounds`` between texts; the groups as text."""
         kinds = self.tokens(texts)
-        ids = [np.fromiter((i for t in kind for i in t), np.int64) for kind in kinds]
+        ids = [np.fromiter(chain.from_iterable(kind), np.int64) for kind in kinds]
         ends = [np.cumsum(size[i]) for size, i in zip(self.lengths, ids)]
         group = coalesced(np.concatenate([e - size[i] for e, size, i in zip(ends, self.lengths, ids)]), np.concatenate(ends))
         groups = np.split(group, [len(ids[0])])
@@ -93,17 +95,17 @@ class Aligner:
         # Equal ids in a group are taken together, so that a long run of few ids makes few pairs.
         (key_a, n_a), (key_b, n_b) = (_counted((g << _ID_BITS) | i, np.ones_like(i)) for g, i in zip(groups, ids))
         group_a, group_b = key_a >> _ID_BITS, key_b >> _ID_BITS
-        low = np.searchsorted(group_b, group_a)
-        partners = np.searchsorted(group_b, group_a, "right") - low
+        in_group = np.bincount(group_b, minlength=first_group[-1])
+        low, partners = (np.cumsum(in_group) - in_group)[group_a], in_group[group_a]
         one = np.repeat(np.arange(len(key_a)), partners)
         other = np.arange(len(one)) - np.repeat(np.cumsum(partners) - partners, partners) + np.repeat(low, partners)
         id_mask = (1 << _ID_BITS) - 1
         pairs, place = np.unique(((key_a[one] & id_mask) << _ID_BITS) | (key_b[other] & id_mask), return_inverse=True)
-        text = np.searchsorted(first_group, group_a[one], "right") - 1
-        held, times = _counted((text << _ID_BITS) | place, n_a[one] * n_b[other])
+        text = np.repeat(np.arange(len(texts)), np.diff(first_group))[group_a][one]
+        linked, times = _counted((text << _ID_BITS) | place, n_a[one] * n_b[other])
         links = {
-            "bounds": np.searchsorted(held >> _ID_BITS, np.arange(len(texts) + 1)), "place": held & id_mask, "times": times,
-            "pairs": pairs, "texts": np.bincount(held & id_mask, minlength=len(pairs)),
+            "bounds": np.searchsorted(linked >> _ID_BITS, np.arange(len(texts) + 1)), "place": linked & id_mask, "times": times,
+            "pairs": pairs, "texts": np.bincount(linked & id_mask, minlength=len(pairs)),
         }
         figures = {"n_a": n[0], "n_b": n[1], "n_groups": np.diff(first_group), "n_links": _sums(times, links["bounds"])}
         return figures, links, self._named_groups(ids, groups, bounds)
@@ -119,16 +121,6 @@ class Aligner:
         return ["".join(parts[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
 
-_aligners: dict[int, Aligner] = {}
-
-
-def aligner(byte_file: bytes, piece_model: bytes) -> Aligner:
-    """One aligner per pair of vocabularies and Python process."""
-    if (key := hash((byte_file, piece_model))) not in _aligners:
-        _aligners[key] = Aligner(byte_file, piece_model)
-    return _aligners[key]
-
-
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(values))
 
@@ -145,7 +137,8 @@ def aligned_texts(docs: DataFrame, byte_file: bytes, piece_model: bytes, key: st
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, chunk = aligner(byte_file, piece_model), TaskContext.get().partitionId() << 32
+        own = held(("aligner", hash((byte_file, piece_model))), lambda: Aligner(byte_file, piece_model))
+        chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1).to_pylist()
             for part in slices(texts):
@@ -190,7 +183,7 @@ def with_pair_counts(aligned: DataFrame) -> DataFrame:
     aligned.write.parquet(path)  # texts are encoded once
     aligned = spark.read.schema(aligned.schema).parquet(path)
     counts = pair_counts(aligned).select("pair", "count", "best")
-    held = aligned.select(F.col("chunk").alias("of"), F.posexplode("pairs").alias("at", "pair")).join(counts, "pair").drop("pair")
+    weights = aligned.select(F.col("chunk").alias("of"), F.posexplode("pairs").alias("at", "pair")).join(counts, "pair").drop("pair")
     texts = aligned.drop("pairs", "texts")
     kept = ", ".join(f"`{c}` {kind}" for c, kind in texts.drop("chunk", "place", "times").dtypes)
-    return texts.groupBy("chunk").cogroup(held.groupBy("of")).applyInArrow(_weighed, f"{kept}, n_best long, count_sum long")
+    return texts.groupBy("chunk").cogroup(weights.groupBy("of")).applyInArrow(_weighed, f"{kept}, n_best long, count_sum long")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from talefinder.llm.batches import hand_over_few
+from talefinder.llm.held import held
 
 MARK = "▁"
 #: Stands for a mark that a text itself holds, which is spelled in bytes so that it comes back; no character of its own.
@@ -159,14 +160,9 @@ class PieceCodec:
         return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-_codecs: dict[int, PieceCodec] = {}
-
-
 def codec(model: bytes) -> PieceCodec:
     """One codec per model and Python process, so that words stay known from task to task."""
-    if (key := hash(model)) not in _codecs:
-        _codecs[key] = PieceCodec(model)
-    return _codecs[key]
+    return held(("pieces", hash(model)), lambda: PieceCodec(model))
 
 
 def slices(texts: Sequence[str | None]) -> Iterable[slice]:
@@ -204,6 +200,7 @@ def with_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "p
             if restored:
                 columns.append(pa.array([own.decode(e.tolist()) == (t or "") for e, t in zip(encoded, some)]))
             parts.append(pa.StructArray.from_arrays(columns, found.names))
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     # Only the text goes to Python, and only ids come back. The other columns wait in one struct, so that names can't clash.

@@ -27,6 +27,7 @@ from pyspark.sql.types import LongType
 
 from talefinder.llm.abuse import CONTEMPT, INSULT, KINDS
 from talefinder.llm.batches import hand_over_few
+from talefinder.llm.held import held
 
 WORD_BUCKETS, SHAPE_BUCKETS = 1 << 16, 1 << 10
 #: Further features: words equal to the one before, words seen earlier in the text.
@@ -63,12 +64,9 @@ class WordCodes(dict):
         return code
 
 
-CODES = WordCodes()
-
-
 def _codes(text: str | None) -> np.ndarray:
     words = (text or "").split()
-    return np.fromiter(map(CODES.__getitem__, words), np.int64, len(words))
+    return np.fromiter(map(held("words", WordCodes).__getitem__, words), np.int64, len(words))
 
 
 def _repeats(codes: np.ndarray) -> tuple[int, int]:

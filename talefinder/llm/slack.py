@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talefinder.llm.batches import hand_over_few
+from talefinder.llm.held import held
 from talefinder.llm.places import numbered
 from talefinder.llm.vocabulary import byte_encoding
 
@@ -110,15 +110,6 @@ def pack(pieces: DataFrame, *order: str, width: int = 1024, length: str = "lengt
     return rows.withColumn("place", place("length", "at")).select("piece.*", "place.*")
 
 
-_encodings: dict[int, tiktoken.Encoding] = {}
-
-
-def _encoding(file: bytes) -> tiktoken.Encoding:
-    if (key := hash(file)) not in _encodings:
-        _encodings[key] = byte_encoding(file)
-    return _encodings[key]
-
-
 def token_pieces(docs: DataFrame, byte_file: bytes, width: int = 1024, end: int = END, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of every text, followed by the id ``end``, in pieces of at most ``width``.
 
@@ -131,7 +122,7 @@ def token_pieces(docs: DataFrame, byte_file: bytes, width: int = 1024, end: int
     hand_over_few(docs.sparkSession)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoding(byte_file).encode
+        encode = held(("bytes", hash(byte_file)), lambda: byte_encoding(byte_file)).encode
         for batch in batches:
             out = []
             for at, text in enumerate(batch["text"]):
