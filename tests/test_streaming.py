@@ -93,37 +93,68 @@ def test_retries_open_the_named_files_only_and_skip_lost_ones(spark, work):
     assert ingest.pending_failures(spark, tables).count() == 0
 
 
-def test_retry_stopped_between_writes_leaves_no_second_copy(spark, work, monkeypatch):
+def test_a_crash_at_any_write_leaves_one_row_per_file(spark, work, monkeypatch):
+    """Three batches of new files and three of retries; every write of every run fails once."""
     folder = f"{work}/in"
-    _write(folder, "a 1_01.mp3", b"\xff")  # deliberately not UTF-8
+    names = [f"{i} 1_{i:02d}.mp3" for i in range(1, 7)]
+    for name in names:
+        _write(folder, name, b"\xff")  # deliberately not UTF-8
     tables, ck = ingest.IngestTables.at(f"{work}/tables"), f"{work}/ck"
-    ingest.transcribe_new_audio(spark, folder, tables, ck, Utf8Speech())
-    _write(folder, "a 1_01.mp3", "egy".encode())
-    write = ingest.Table.write_part
+    ingest.transcribe_new_audio(spark, folder, tables, ck, Utf8Speech(), max_files=2)
+    assert ingest.pending_failures(spark, tables).count() == 6 and tables.raw.read(spark).count() == 0
+    for name in [*names, "new 1_07.mp3"]:
+        _write(folder, name, name.encode())
+    write, failed = ingest.Table.write_part, set()
 
     def stop(table, df, part):
-        if table.path == tables.ledger.path:
-            raise KeyboardInterrupt
-        write(table, df, part)
+        if table.path not in (tables.raw.path, tables.failures.path, tables.ledger.path) or (table.path, part) in failed:
+            return write(table, df, part)
+        failed.add((table.path, part))
+        if len(failed) % 2:  # half of the crashes come after the write
+            write(table, df, part)
+        raise RuntimeError("made up for the test")
 
     monkeypatch.setattr(ingest.Table, "write_part", stop)
-    with pytest.raises(KeyboardInterrupt):
-        ingest.retry_failures(spark, folder, tables, Utf8Speech())
+    for _ in range(12):  # 4 batches of 3 writes
+        with pytest.raises(Exception):
+            ingest.transcribe_new_audio(spark, folder, tables, ck, Utf8Speech(), max_files=2)
     monkeypatch.undo()
-    assert ingest.retry_failures(spark, folder, tables, Utf8Speech()) == 1
-    assert [r.transcript_text for r in tables.raw.read(spark).collect()] == ["egy"]
+    ingest.transcribe_new_audio(spark, folder, tables, ck, Utf8Speech(), max_files=2)
+    assert sorted(r.transcript_text for r in tables.raw.read(spark).collect()) == sorted([*names, "new 1_07.mp3"])
+    assert ingest.pending_failures(spark, tables).count() == 0
+
+
+def test_lost_progress_sends_nothing_again(spark, work):
+    folder = f"{work}/in"
+    for i in range(3):
+        _write(folder, f"{i}.mp3", b"x")
+    tables = ingest.IngestTables.at(f"{work}/tables")
+    ingest.transcribe_new_audio(spark, folder, tables, f"{work}/ck", Utf8Speech(), max_files=2)
+    rows = bag(tables.raw.read(spark).collect())
+    ingest.transcribe_new_audio(spark, folder, tables, f"{work}/another", None, max_files=2)  # any call would fail
+    assert bag(tables.raw.read(spark).collect()) == rows and rows.total() == 3
+
+
+def test_folders_of_any_name_are_read(spark, work):
+    folder = f"{work}/in"
+    for name in ("_new/1_01.mp3", ".x/_y/1_02.mp3", "a=b/1_03.mp3", "_new/_1_04.mp3", "_new/notes.txt"):
+        _write(folder, name, name.encode())
+    tables = ingest.IngestTables.at(f"{work}/tables")
+    ingest.transcribe_new_audio(spark, folder, tables, f"{work}/ck", Utf8Speech(), max_files=2)
+    assert sorted(r.filename for r in tables.raw.read(spark).collect()) == ["1_01.mp3", "1_02.mp3", "1_03.mp3"]
 
 
 def test_bounded_batches(spark, work):
     folder = f"{work}/in"
-    for i in range(5):
-        _write(folder, f"e{i}.mp3", b"x")
     table = ingest.Table(f"{work}/b", ingest.BATCH_SCHEMA)
+    _write(folder, "notes.txt", b"not an episode")
     ingest.count_batches(spark, folder, table, f"{work}/ck", 2)
-    ingest.count_batches(spark, folder, table, f"{work}/ck", 2)
-    rows = sorted(tuple(r) for r in ingest.batch_sizes(spark, table).collect())
-    assert [r[0] for r in rows] == [0, 1, 2]
-    assert sum(r[1] for r in rows) == 5 and all(1 <= r[1] <= 2 for r in rows)
+    assert ingest.batch_sizes(spark, table).count() == 0
+    for i in range(9):
+        _write(folder, f"{'_x/' * (i % 2)}e{i}.mp3", b"x" if i % 3 else b"")  # three are empty
+    for _ in range(2):
+        ingest.count_batches(spark, folder, table, f"{work}/ck", 4)
+        assert sorted(tuple(r) for r in ingest.batch_sizes(spark, table).collect()) == [(0, 4), (1, 2)]
 
 
 def test_required_key_refuses_null(spark, work):
