@@ -80,3 +80,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, in whatever store it names."""
     file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)
+
+
+def paths_like(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files and folders that match a pattern of the Hadoop file system, sorted."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])

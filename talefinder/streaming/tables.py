@@ -18,19 +18,20 @@ merge brings them nothing new and takes nothing from them.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from talefinder.session import exists, make_dir
+from talefinder.session import exists, make_dir, paths_like
 from talefinder.sources.audio import literal_path
 from talefinder.sources.tables import TRANSCRIPT_SCHEMA
 
 MAX_FILE_AGE = "36500d"
 
 
+BUCKET = "bucket"
 MERGE_SCHEMA = T.StructType([T.StructField("part", T.StringType()), T.StructField("into", T.StringType())])
 
 
@@ -50,6 +51,7 @@ class Table:
     path: str
     schema: T.StructType
     required: tuple[str, ...] = ()
+    buckets: int = 0  # parts are split into so many buckets by the first required column, 0: not at all
 
     @property
     def columns(self) -> list[str]:
@@ -68,7 +70,7 @@ class Table:
 
     @property
     def merged(self) -> Table:
-        return Table(f"{self.path.rstrip('/')}_merged", self.schema)
+        return replace(self, path=f"{self.path.rstrip('/')}_merged")
 
     @property
     def merges(self) -> Table:
@@ -77,9 +79,7 @@ class Table:
 
     def _parts(self, spark: SparkSession) -> list[str]:
         """Paths of the parts that were written to their end."""
-        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{literal_path(self.path.rstrip('/'))}/part-*/_SUCCESS")
-        found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
-        return sorted(f.getPath().getParent().toString() for f in found or [])
+        return [p.rsplit("/", 1)[0] for p in paths_like(spark, f"{literal_path(self.path.rstrip('/'))}/part-*/_SUCCESS")]
 
     def _replaced(self, spark: SparkSession) -> dict[str, str]:
         """Name of each part that was merged, and of the merged part that holds its rows."""
@@ -112,7 +112,7 @@ class Table:
         wanted = max(1, -(-sum(n for n, _ in small.values()) // file_bytes))
         if sum(files for _, files in small.values()) <= wanted:
             return 0
-        rows = spark.read.schema(self.schema).parquet(*(literal_path(p) for p in small))
+        rows = spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*(literal_path(p) for p in small))
         into = uuid.uuid4().hex
         self.merged.write_part(rows.coalesce(wanted), into)
         replaced = [(_name(p), _name(self.merged.part_path(into))) for p in small]
@@ -142,7 +142,27 @@ class Table:
 
     def write_part(self, df: DataFrame, part: int | str) -> None:
         """Write one commit; writing the same part again replaces it."""
-        self.checked(df).write.mode("overwrite").parquet(self.part_path(part))
+        rows = self.checked(df)
+        if self.buckets:
+            rows = rows.withColumn(BUCKET, self._bucket())
+        writer = rows.repartition(BUCKET).write.partitionBy(BUCKET) if self.buckets else rows.write
+        writer.mode("overwrite").parquet(self.part_path(part))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.required[0]), F.lit(self.buckets)).cast("int")
+
+    def read_buckets_of(self, spark: SparkSession, keys: DataFrame) -> DataFrame:
+        """All rows of the buckets that ``keys`` (with the first required column) fall into.
+
+        Other buckets are neither listed in full nor opened; rows of parts that were written without buckets are there too.
+        """
+        if not self.buckets:
+            return self.read(spark)
+        asked = [r[0] for r in keys.select(self._bucket()).distinct().collect()]
+        wanted = f"{{{','.join([*(f'{BUCKET}={b}' for b in asked), 'part-*'])}}}"
+        paths = [p for part in self.live_parts(spark) for p in paths_like(spark, f"{literal_path(part)}/{wanted}")]
+        reader = spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*map(literal_path, paths)) if paths else spark.createDataFrame([], self.schema)
 
     def has_part(self, spark: SparkSession, part: int | str) -> bool:
         """Whether a commit was written to its end."""

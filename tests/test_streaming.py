@@ -192,6 +192,32 @@ def test_clean_then_sync_equals_rebuild(spark, data_dir, work):
     assert got == exp
 
 
+def test_syncing_one_file_reads_its_bucket_only(spark, data_dir, work, monkeypatch):
+    feed = read_table(spark, os.path.join(data_dir, "sf0.01"), "clean_changes")
+    changes, index, ck = clean.CleanTables.at(work).changes, sync.index_table(f"{work}/index"), f"{work}/ck"
+    name = feed.agg(F.min("filename")).first()[0]
+    go = lambda: sync.sync_chunk_index(spark, changes.stream(spark), changes, index, ck)
+    changes.write_part(feed.where(F.col("filename") != name), 0)
+    go()
+    changes.write_part(feed.where(F.col("filename") == name), 1)
+    read, opened = type(index).read_buckets_of, []
+
+    def spy(table, session, keys):
+        rows = read(table, session, keys)
+        opened.append((table.path, {f.rsplit("/", 2)[1] for f in rows.inputFiles()}))
+        return rows
+
+    monkeypatch.setattr(type(index), "read_buckets_of", spy)
+    go()
+    monkeypatch.undo()
+    assert [path for path, _ in opened] == [changes.path, index.path]
+    assert len(opened[0][1] | opened[1][1]) == 1
+    got = bag(sync.current_index(spark, index).select("filename", "chunk_id", "chunk_text", "embedding").collect())
+    assert got == bag(sync.rebuild_entries(feed).collect())
+    assert changes.merge_parts(spark) == 2
+    assert bag(changes.read_buckets_of(spark, feed.select("filename")).collect()) == bag(feed.collect())
+
+
 def test_stream_search_equals_batch(spark, data_dir, work):
     from talefinder.operators.search import chunk_search
     from talefinder.sources.tables import stream_table
