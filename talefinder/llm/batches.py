@@ -1,14 +1,15 @@
-"""How many texts a task hands to Python at a time."""
+"""How much text a task hands to Python at a time."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
-TEXTS = 1_000
+#: Most rows and most bytes in a batch. Long texts may stand together, so that rows alone bound nothing.
+LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1_000, "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
 
 
 def hand_over_few(spark: SparkSession) -> None:
-    """Lowers the session's batch size to ``TEXTS`` rows, since texts can be long and whole batches are held in memory."""
-    if not 0 < int(spark.conf.get(SETTING)) <= TEXTS:
-        spark.conf.set(SETTING, str(TEXTS))
+    """Lowers the session's batch sizes to ``LIMITS``, since whole batches are held in memory, several times over."""
+    for setting, most in LIMITS.items():
+        if not 0 < int(spark.conf.get(setting).removesuffix("b")) <= most:
+            spark.conf.set(setting, str(most))
