@@ -34,13 +34,14 @@ STAND_IN = "\ufdd0"
 CLOSING = ".,;:!?%$#&*|)]}\"'"
 KEPT_WORDS = 250_000
 SLICE_CHARS = 1_000_000
+CHARS_PER_WORD = SLICE_CHARS // KEPT_WORDS  # texts encoded at once, per word kept
 _WORDS = re.compile(" *[^ ]+| +$")
 
 
 class PieceCodec:
     """Encodes and decodes texts with one model; keeps a bounded number of words it has seen."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, kept_words: int = KEPT_WORDS):
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [sp.id_to_piece(i) for i in range(sp.vocab_size())]
         plain = [i for i in range(len(pieces)) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
@@ -55,6 +56,7 @@ class PieceCodec:
         for b, i in enumerate(self.bytes_):
             self.spelled[i] = bytes([b])
         self.known: dict[str, bytes] = {}
+        self.kept_words = kept_words
         #: Finds pieces in a word; with each, which pieces it may follow, as far as asked.
         self.pieces, self.follows = ahocorasick.Automaton(), [{} for _ in self.ids]
         for p, answers in zip(self.ids, self.follows):
@@ -75,7 +77,7 @@ class PieceCodec:
 
     def _ask(self, before: str, piece: str) -> bool:
         """Whether the merge rules keep the two pieces apart; a line end shuts out what comes before them."""
-        if self.asked > KEPT_WORDS:
+        if self.asked > self.kept_words:
             self.asked = 0
             for answers in self.follows:
                 answers.clear()
@@ -120,7 +122,7 @@ class PieceCodec:
     def _know(self, words: set[str]) -> None:
         """Makes sure that all these words are known. Closing marks that no piece joins to a word are encoded apart."""
         known, unknown = self.known, words - self.known.keys()
-        if len(known) + len(unknown) > KEPT_WORDS:  # words in use stay
+        if len(known) + len(unknown) > self.kept_words:  # words in use stay
             known = self.known = {w: known[w] for w in words if w in known}
         closed, open_ = [], set()
         for word in unknown:
@@ -160,30 +162,31 @@ class PieceCodec:
         return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-def codec(model: bytes) -> PieceCodec:
+def codec(model: bytes, kept_words: int = KEPT_WORDS) -> PieceCodec:
     """One codec per model and Python process, so that words stay known from task to task."""
-    return held(("pieces", hash(model)), lambda: PieceCodec(model))
+    return held(("pieces", hash(model), kept_words), lambda: PieceCodec(model, kept_words))
 
 
-def slices(texts: Sequence[str | None]) -> Iterable[slice]:
+def slices(texts: Sequence[str | None], chars: int = SLICE_CHARS) -> Iterable[slice]:
     """Runs of texts of a bounded total length (or a single longer text)."""
     start = size = 0
     for i, text in enumerate(texts):
         size += len(text or "")
-        if size > SLICE_CHARS:
+        if size > chars:
             yield slice(start, i + 1)
             start, size = i + 1, 0
     if start < len(texts):
         yield slice(start, len(texts))
 
 
-def with_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "piece_ids", restored: str | None = None) -> DataFrame:
+def with_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "piece_ids", restored: str | None = None, kept_words: int = KEPT_WORDS) -> DataFrame:
     """``docs`` with the piece ids of ``text`` in the array column ``ids``.
 
     ``restored`` names a boolean column to add: whether the ids decode to the
     same text. Null text has null ids (and counts as restored), empty text an
     empty array. Columns of ``docs`` with the new names are replaced; all others
-    pass through as they are.
+    pass through as they are. With fewer ``kept_words``, Python processes need
+    less memory and more time.
     """
     hand_over_few(docs.sparkSession)
     found = StructType([StructField(ids, ArrayType(IntegerType()))] + ([StructField(restored, BooleanType())] if restored else []))
@@ -192,8 +195,8 @@ def with_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "p
 
     @F.arrow_udf(found)
     def encode(texts: pa.Array) -> pa.Array:
-        own, parts = codec(model), [none]
-        for part in slices(texts := texts.to_pylist()):
+        own, parts = codec(model, kept_words), [none]
+        for part in slices(texts := texts.to_pylist(), CHARS_PER_WORD * kept_words):
             encoded = own.encode(some := texts[part])
             bounds = np.r_[0, np.cumsum([len(e) for e in encoded])].astype(np.int32)
             columns = [pa.ListArray.from_arrays(bounds, np.concatenate(encoded), mask=pa.array([t is None for t in some]))]
