@@ -47,8 +47,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their SentencePiece ids."""
-    return pieces.with_pieces(docs, jobs.tokenizer_file("piece_bpe_32k.model"))
+    """Documents with their SentencePiece ids; few words are kept, since executors still hold memory of earlier stages."""
+    return pieces.with_pieces(docs, jobs.tokenizer_file("piece_bpe_32k.model"), kept_words=50_000)
 
 
 STAGES = [
