@@ -8,16 +8,21 @@ that point at them. A host is blocked when distrust makes up most of its score.
 
 All steps are DataFrame operations. Links are summed per pair of hosts before
 they are joined, so the graph is as large as the host graph, not the page set.
+What is known per host is written down before pages are joined to it: if it is
+small, Spark sees so in time and no page is shuffled; if not, each join stands
+alone, and Spark splits a host that holds very many pages.
 """
 
 from __future__ import annotations
 
+from math import ceil, log
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talefinder.session import shared_dir
+from talefinder.streaming.sink import write_fresh
 
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 
@@ -57,9 +62,15 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.groupBy("host", "to").agg(F.count("*").alias("n"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 12) -> DataFrame:
-    """``(host, trust, distrust)`` from ``links`` (host, to, n) and ``seeds`` (host, allowed, blocked: page counts)."""
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int | None = None, tolerance: float = 1e-3) -> DataFrame:
+    """``(host, trust, distrust)`` from ``links`` (host, to, n) and ``seeds`` (host, allowed, blocked: page counts).
+
+    Each round passes ``damping`` of what the last one passed on. Without a number
+    of ``rounds``, they go on until less than ``tolerance`` of all trust and
+    distrust is still on its way.
+    """
     shared_dir(links.sparkSession)
+    rounds = ceil(log(tolerance) / log(damping)) if rounds is None else rounds
     ways = links.select(F.lit("trust").alias("kind"), "host", "to", "n").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("to").alias("host"), F.col("host").alias("to"), "n")
     )
@@ -96,12 +107,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: st
         named.select("host").distinct().select("host", F.explode(_above(F.col("host"))).alias("domain"))
         .join(rule, "domain").groupBy("host").agg(F.collect_set("rule").alias("rules"))
     )
-    # Host tables are joined without a hint: Spark broadcasts them only if they are small.
     best = F.array_max(F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"])))
-    ruled = named.select("key", "host", "path").join(fitting, "host", "left").select("key", "host", "path", best.alias("best"))
+    ruled = named.select("key", "host", "path").join(write_fresh(fitting, "host-rules"), "host", "left")
+    ruled = write_fresh(ruled.select("key", "host", "path", best.alias("best")), "ruled-pages")
     count = lambda verdict: F.count(F.when(F.col("best.verdict") == verdict, 1))
     seeds = ruled.groupBy("host").agg(count("allow").alias("allowed"), count("block").alias("blocked"))
-    scores = propagate(host_links(named.select("host", "html")), seeds)
+    scores = write_fresh(propagate(host_links(named.select("host", "html")), seeds), "host-scores")
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     bad = (distrust > 0) & (distrust >= limit * (trust + distrust))
     return ruled.join(scores, "host", "left").select(
