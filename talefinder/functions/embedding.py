@@ -69,11 +69,18 @@ def presence_vector(buckets: Column | str, dim: int = DEFAULT_DIM) -> Column:
     return F.pandas_udf(dense, T.ArrayType(T.FloatType()))(_col(buckets))
 
 
-def count_vector(text: Column | str, dim: int) -> Column:
-    """A ``dim``-long float array that counts the text's tokens per bucket, repeats included; null for null text."""
+def count_vector(text: Column | str, dim: int, unit: bool = False) -> Column:
+    """A ``dim``-long float array that counts the text's tokens per bucket, repeats included; null for null text.
+
+    With ``unit`` it is brought to length 1, unless it is all zero.
+    """
+
+    def vector(buckets) -> np.ndarray:
+        n = np.bincount(np.asarray(buckets, np.int64), minlength=dim)
+        return (n / np.linalg.norm(n) if unit and n.any() else n).astype(np.float32)
 
     def counts(col: pd.Series) -> pd.Series:
-        return pd.Series([None if b is None else np.bincount(np.asarray(b, np.int64), minlength=dim).astype(np.float32) for b in col])
+        return pd.Series([None if b is None else vector(b) for b in col])
 
     return F.pandas_udf(counts, T.ArrayType(T.FloatType()))(F.transform(tokens(text), lambda t: token_bucket(t, dim)))
 
@@ -84,16 +91,18 @@ class Embedder:
 
     ``embed`` turns a text column into a column of float arrays; null text must
     give null and cost nothing. For a hosted model that is
-    ``lambda text: inference.embed(text, HttpEmbedding(...))``.
+    ``lambda text: inference.embed(text, HttpEmbedding(...))``. Vectors of a
+    ``costly`` model are stored and used again for equal text.
     """
 
     model_id: str
     embed: Callable[[Column], Column]
+    costly: bool = True
 
 
 #: Models that need no service: which tokens a text holds, and how often.
-HASHED_TOKENS = Embedder(f"hashed-presence-{DEFAULT_DIM}", lambda text: presence_vector(token_buckets(text)))
-TOKEN_COUNTS = Embedder("token-counts-64", lambda text: count_vector(text, 64))
+HASHED_TOKENS = Embedder(f"hashed-presence-{DEFAULT_DIM}", lambda text: presence_vector(token_buckets(text)), costly=False)
+TOKEN_COUNTS = Embedder("token-counts-64", lambda text: count_vector(text, 64), costly=False)
 
 
 def word_windows(text: Column | str, size: int = 128, overlap: int = 32) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from talefinder.operators import audio as A
 from talefinder.operators import calls as C
 from talefinder.operators import changefeed as CF
+from talefinder.operators import phrases as P
 from talefinder.operators import requests as R
 from talefinder.operators import transcripts as TR
 from talefinder.sources.tables import TRANSCRIPT_COLUMNS, read_table
@@ -223,6 +224,11 @@ def retry_schedule_check(spark: SparkSession, root: str) -> DataFrame:
     return C.retry_schedule_check(_t(spark, root, "model_calls"))
 
 
+def new_noise_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Disclaimers, credits and misheard fragments that recur across episodes, and whether cleaning knows them."""
+    return P.recurring_phrases(_t(spark, root, "raw_transcripts"), _t(spark, root, "noise_phrases"))
+
+
 # Search requests
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from talefinder.operators import ann
 from talefinder.operators import index as IX
 from talefinder.operators import search as S
+from talefinder.operators import similar, tracing
 from talefinder.sources.tables import read_table
 from talefinder.streaming.sink import write_fresh
 
@@ -122,6 +123,16 @@ def index_freshness(spark: SparkSession, root: str) -> DataFrame:
     return IX.index_freshness(_t(spark, root, "chunk_vectors"), _t(spark, root, "clean_changes"))
 
 
+def unsearchable_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every episode that no search can return, with the stage at which it dropped out."""
+    return tracing.unsearchable_episodes(*(_t(spark, root, name) for name in ("audio_files", "raw_transcripts", "clean_changes", "chunk_vectors")))
+
+
+def similar_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """For each indexed episode, the five others with the most similar story."""
+    return similar.similar_episodes(_t(spark, root, "chunk_vectors"))
+
+
 def semantic_search_relevance(spark: SparkSession, root: str) -> DataFrame:
     """Each logged request's top-5 episodes with a lexical relevance judgement."""
     req = _t(spark, root, "search_requests")

@@ -210,8 +210,8 @@ def test_syncing_one_file_reads_its_bucket_only(spark, data_dir, work, monkeypat
     monkeypatch.setattr(type(index), "read_buckets_of", spy)
     go()
     monkeypatch.undo()
-    assert [path for path, _ in opened] == [changes.path, index.path]
-    assert len(opened[0][1] | opened[1][1]) == 1
+    assert [path for path, _ in opened] == [changes.path]
+    assert len(opened[0][1]) == 1
     got = bag(sync.current_index(spark, index).select("filename", "chunk_id", "chunk_text", "embedding").collect())
     assert got == bag(sync.rebuild_entries(feed).collect())
     assert changes.merge_parts(spark) == 2
