@@ -257,3 +257,17 @@ def test_refresh_into_named_tables(spark, work):
     assert (rows("dev"), rows("prod")) == ([1, 1, 1], [2, 2, 2])
     refresh(spark, of("dev"))
     assert rows("dev") == [2, 2, 2]
+
+
+def test_quick_batches_are_committed_together(spark, work, monkeypatch):
+    folder = f"{work}/in"
+    for i in range(30):
+        _write(folder, f"1_{i:02d}.mp3", f"story {i}".encode())  # made-up episodes: text stands in for audio
+    table, write, parts = ingest.Table(f"{work}/b", ingest.BATCH_SCHEMA), ingest.Table.write_part, []
+    monkeypatch.setattr(ingest.Table, "write_part", lambda t, df, part: (parts.append(t.path), write(t, df, part)))
+    ingest.count_batches(spark, folder, table, f"{work}/ck", 1)
+    assert [tuple(r) for r in ingest.batch_sizes(spark, table).orderBy("batch_id").collect()] == [(i, 1) for i in range(30)]
+    assert parts.count(table.path) == 4  # 1, 4, 16 and 9 batches
+    tables = ingest.IngestTables.at(f"{work}/tables")
+    ingest.transcribe_new_audio(spark, folder, tables, f"{work}/ck2", Utf8Speech(), max_files=1)
+    assert parts.count(tables.ledger.path) == 4 and tables.raw.read(spark).count() == 30
