@@ -2,14 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from talefinder.session import BATCH_LIMITS as LIMITS
+from talefinder.session import hand_over_few
 
-#: Most rows and most bytes in a batch. Long texts may stand together, so that rows alone bound nothing.
-LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1_000, "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
-
-
-def hand_over_few(spark: SparkSession) -> None:
-    """Lowers the session's batch sizes to ``LIMITS``, since whole batches are held in memory, several times over."""
-    for setting, most in LIMITS.items():
-        if not 0 < int(spark.conf.get(setting).removesuffix("b")) <= most:
-            spark.conf.set(setting, str(most))
+__all__ = ["LIMITS", "hand_over_few"]
