@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from talefinder.session import exists, make_dir, paths_like
+from talefinder.session import exists, list_in_few_tasks, make_dir, paths_like
 from talefinder.sources.audio import literal_path
 from talefinder.sources.tables import TRANSCRIPT_SCHEMA
 
@@ -59,6 +59,7 @@ class Table:
 
     def ensure(self, spark: SparkSession) -> Table:
         """Create the table's folder if absent; an existing table is left alone."""
+        list_in_few_tasks(spark)
         make_dir(spark, self.path)
         return self
 

@@ -271,3 +271,19 @@ def test_quick_batches_are_committed_together(spark, work, monkeypatch):
     tables = ingest.IngestTables.at(f"{work}/tables")
     ingest.transcribe_new_audio(spark, folder, tables, f"{work}/ck2", Utf8Speech(), max_files=1)
     assert parts.count(tables.ledger.path) == 4 and tables.raw.read(spark).count() == 30
+
+
+def test_many_files_are_looked_up_by_few_tasks(spark, work):
+    for i in range(150):
+        _write(f"{work}/in", f"S01E{i}.mp3", b"x")
+    ingest.IngestTables.at(f"{work}/tables").ensure(spark)
+    group = f"listing-{work}"
+    spark.sparkContext.setJobGroup(group, "look up files")
+    try:
+        files = ingest._present(spark, [f"{work}/in/S01E{i}.mp3" for i in range(150)])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 64
+    assert files.count() == 150
