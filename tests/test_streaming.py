@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from talefinder.operators.inference import CollapseWhitespaceRewriter, Utf8Speech
 from talefinder.operators.transcripts import CLEANING_INSTRUCTION
+from talefinder.session import few_tasks
 from talefinder.sources.tables import read_table
 from talefinder.streaming import clean, ingest, search, sync
+from talefinder.streaming.backlog import list_files
 from talefinder.streaming.pipeline import RefreshConfig, refresh
 from talefinder.streaming.tables import append, declare, transcript_table
 from tests.conftest import bag
@@ -287,3 +289,20 @@ def test_many_files_are_looked_up_by_few_tasks(spark, work):
     stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds]
     assert stages and max(s.numTasks for s in stages) <= 64
     assert files.count() == 150
+
+
+def test_small_files_share_tasks(spark, work):
+    for i in range(60):
+        _write(f"{work}/in", f"S01E{i}.mp3", f"story {i}".encode())  # made-up episodes: text stands in for audio
+    tables = ingest.IngestTables.at(f"{work}/tables")
+    setting, most = "spark.sql.files.maxPartitionBytes", few_tasks(spark)
+    assert most < 60
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1m")  # every file in a partition of its own
+    try:
+        assert list_files(spark, f"{work}/in").rdd.getNumPartitions() <= most
+        ingest.transcribe_new_audio(spark, f"{work}/in", tables, f"{work}/ck", Utf8Speech(), max_files=60)
+    finally:
+        spark.conf.set(setting, before)
+    assert tables.raw.read(spark).count() == 60
+    assert len(tables.raw.read(spark).inputFiles()) <= most
