@@ -16,6 +16,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,20 +55,17 @@ def token_buckets(text: Column | str, dim: int = DEFAULT_DIM) -> Column:
 def presence_vector(buckets: Column | str, dim: int = DEFAULT_DIM) -> Column:
     """A ``dim``-long float array with 1.0 at each occupied bucket.
 
-    Built per Arrow batch with numpy: a scatter into a zero matrix, rather
-    than ``dim`` interpreted lookups per row.
+    Built per Arrow batch with numpy: a scatter into a zero matrix, which is
+    handed over as it is, rather than ``dim`` interpreted lookups per row.
     """
 
-    def dense(col: pd.Series) -> pd.Series:
+    def dense(col: pa.Array) -> pa.Array:
         m = np.zeros((len(col), dim), dtype=np.float32)
-        for i, b in enumerate(col.to_numpy()):
-            if b is not None and len(b):
-                m[i, np.asarray(b, dtype=np.int64)] = 1.0
-        out = pd.Series(list(m))
-        out[col.isna().to_numpy()] = None
-        return out
-
-    return F.pandas_udf(dense, T.ArrayType(T.FloatType()))(_col(buckets))
+        m[pc.list_parent_indices(col).to_numpy(), pc.list_flatten(col).to_numpy()] = 1.0
+        bounds = pa.array(np.arange(len(col) + 1, dtype=np.int32) * dim)
+        return pa.ListArray.from_arrays(bounds, pa.array(m.ravel()), mask=col.is_null())
+
+    return F.arrow_udf(dense, T.ArrayType(T.FloatType()))(_col(buckets))
 
 
 def count_vector(text: Column | str, dim: int, unit: bool = False) -> Column:
