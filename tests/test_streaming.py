@@ -15,7 +15,7 @@ from talefinder.session import few_tasks
 from talefinder.sources.tables import read_table
 from talefinder.streaming import clean, ingest, search, sync
 from talefinder.streaming.backlog import list_files
-from talefinder.streaming.pipeline import RefreshConfig, refresh
+from talefinder.streaming.pipeline import RefreshConfig, refresh, refresh_side_by_side
 from talefinder.streaming.tables import append, declare, transcript_table
 from tests.conftest import bag
 
@@ -261,6 +261,33 @@ def test_refresh_into_named_tables(spark, work):
     assert rows("dev") == [2, 2, 2]
 
 
+def test_deployments_are_refreshed_side_by_side(spark, work):
+    folder = f"{work}/in"
+    _write(folder, "S01E01.mp3", "egy két".encode())  # made-up episode: text stands in for audio
+
+    class Together:
+        """Answers only once the other deployment has asked as well."""
+
+        def __init__(self, own: str, other: str):
+            self.own, self.other = own, other
+
+        def open(self):
+            def run(contents, names):
+                open(self.own, "w").close()
+                for _ in range(600):
+                    if os.path.exists(self.other):
+                        return [bytes(c).decode() for c in contents]
+                    time.sleep(0.1)
+                raise TimeoutError("the other deployment has not started")
+
+            return run
+
+    marks = f"{work}/a", f"{work}/b"
+    rewriter = CollapseWhitespaceRewriter(CLEANING_INSTRUCTION)
+    found = refresh_side_by_side(spark, [RefreshConfig(folder, f"{work}/w{i}", Together(*marks[:: 1 - 2 * i]), rewriter) for i in range(2)])
+    assert [[r.chunk_text for r in f.collect()] for f in found] == [["egy két"]] * 2
+
+
 def test_quick_batches_are_committed_together(spark, work, monkeypatch):
     folder = f"{work}/in"
     for i in range(30):
