@@ -6,10 +6,10 @@ Items are dealt into ``C`` blocks and queries into ``Q`` blocks. Each item is
 sent to the ``Q`` cells of its column and each query to the ``C`` cells of its
 row, and a ``cogroup`` hands every (query block, item block) cell to one pandas
 task. The task scores the cell with numpy in slices of bounded size and keeps
-exactly the ``k`` best items of each query, however many items tie. The first
-slice gives each query a score to beat; in later ones a single-precision product
-finds the few pairs that can reach it, and only those are scored exactly. A final
-window over those few candidates per query gives the ranking.
+exactly the ``k`` best items of each query, however many items tie. A short first
+slice gives each query a score to beat, which rises from slice to slice; a
+single-precision product finds the few pairs that can reach it, and only those are
+scored exactly. A final window over those few candidates per query gives the ranking.
 
 Block counts come from row counts and fixed block sizes, so every cell holds a
 bounded number of rows whatever the table sizes, and no side is broadcast. Only
@@ -39,6 +39,8 @@ ROUND_DIGITS = 6
 BLOCK_ROWS = 65_536
 # Scored at a time: so many queries against so many items.
 QUERY_SLICE, ITEM_SLICE = 1_024, 4_096
+# The first slice is so many times shorter, since it is scored in full. Each later one is as long as all before it, up to ITEM_SLICE.
+LEAD = 8
 # Below this many rows a block is not worth a task of its own.
 LEAST_ROWS = 64
 
@@ -67,6 +69,21 @@ def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[real], columns[real]
 
 
+def _growing_slices(n: int) -> list[slice]:
+    ends = [min(n, max(1, ITEM_SLICE // LEAD))]
+    while ends[-1] < n:
+        ends.append(min(n, ends[-1] + min(ends[-1], ITEM_SLICE)))
+    return [slice(lo, hi) for lo, hi in zip([0, *ends], ends) if lo < hi]
+
+
+def _raised(top: np.ndarray, row: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """``top`` (each row's highest scores, ascending) after at most as many more scores for each row."""
+    order = np.argsort(row, kind="stable")
+    row, more = row[order], np.full_like(top, -np.inf)
+    more[row, np.arange(len(row)) - np.searchsorted(row, row)] = score[order]
+    return np.sort(np.concatenate([top, more], axis=1), axis=1)[:, top.shape[1] :]
+
+
 def _first_of_each(k: int, *keys: np.ndarray) -> np.ndarray:
     """Positions of the first ``k`` entries of each value of the first key, in the order of all keys."""
     order = np.lexsort(keys[::-1])
@@ -111,7 +128,10 @@ def _cell_scorer(k: int, presence_dim: int, per_file: bool):
     def near(queries: tuple, items: tuple, units: tuple, floor: np.ndarray) -> tuple | None:
         """(row, column, exact score) of all pairs that may reach their query's ``floor``; None if they are many."""
         width = items[0].shape[1]
-        least = floor / 10**ROUND_DIGITS - 10.0**-ROUND_DIGITS - SINGLE_ERROR * (width + 8)
+        least = floor / 10**ROUND_DIGITS
+        if presence_dim:  # vectors that share a bucket have at least this cosine
+            least = np.maximum(least, 1 / width)
+        least = least - 10.0**-ROUND_DIGITS - SINGLE_ERROR * (width + 8)
         reach = units[0] @ units[1].T >= least.astype(np.float32)[:, None]
         if np.count_nonzero(reach) * width > 2 * reach.size:
             return None
@@ -127,38 +147,44 @@ def _cell_scorer(k: int, presence_dim: int, per_file: bool):
         items = items.sort_values(["filename", "chunk_id"], kind="stable")
         files, chunks = items["filename"].to_numpy(dtype=object), items["chunk_id"].to_numpy()
         file_no = np.cumsum(np.r_[False, files[1:] != files[:-1]]) if len(files) else np.empty(0, int)
-        slices = [slice(lo, min(lo + ITEM_SLICE, len(items))) for lo in range(0, len(items), ITEM_SLICE)]
+        slices = _growing_slices(len(items))
         vectors = items["vec"].to_numpy()
         found = []
         # Items outside, so that each slice of them is prepared once for all queries; winners so far are few.
         asked = queries["vec"].to_numpy() if slices else np.empty(0, object)
         parts = [slice(lo, min(lo + QUERY_SLICE, len(asked))) for lo in range(0, len(asked), QUERY_SLICE)]
-        floor = np.full(len(asked), -np.inf)  # each query's k-th best score within one slice
+        high = np.full((len(asked), k), -np.inf)  # each query's k best scores so far, the lowest of which is to be beaten
+        ready_queries = None if presence_dim else [(q, unit(q)) for q in (prepare(asked[some]) for some in parts)]
         for part in slices:
             ready = prepare(vectors[part])
             ready_unit = unit(ready)
             starts = np.flatnonzero(np.r_[True, np.diff(file_no[part]) > 0])
-            for some in parts:
-                q = prepare(asked[some])
-                few = near(q, ready, (unit(q), ready_unit), floor[some]) if np.isfinite(floor[some]).all() else None
+            # A file that began in an earlier slice may be among the best already, and must not count twice.
+            begun = file_no[part.start] if per_file and part.start and file_no[part.start] == file_no[part.start - 1] else -1
+            for number, some in enumerate(parts):
+                if ready_queries:
+                    q, q_unit = ready_queries[number]
+                else:
+                    q = prepare(asked[some])
+                    q_unit = unit(q)
+                floor = high[some, 0]
+                few = near(q, ready, (q_unit, ready_unit), floor) if part.start and (presence_dim or np.isfinite(floor).all()) else None
                 if few:
                     row, column, best = few
                     if per_file:
                         once = _first_of_each(1, row * len(items) + file_no[part][column], -best)
                         row, column, best = row[once], column[once], best[once]
                     top = _first_of_each(k, row, -best, column)
-                    found.append((row[top] + some.start, part.start + column[top], best[top]))
-                    continue
-                s = _rounded(similarity(q, ready))
-                if per_file:
-                    s = np.fmax.reduceat(s, starts, axis=1)
-                row, column = _best(s, k)
-                at = part.start + (starts[column] if per_file else column)
-                found.append((row + some.start, at, s[row, column]))
-                worst = np.full(len(s), np.inf)
-                np.minimum.at(worst, row, s[row, column])
-                worst[np.bincount(row, minlength=len(s)) < k] = -np.inf
-                floor[some] = np.maximum(floor[some], worst)
+                    row, at, best = row[top], part.start + column[top], best[top]
+                else:
+                    s = _rounded(similarity(q, ready))
+                    if per_file:
+                        s = np.fmax.reduceat(s, starts, axis=1)
+                    row, column = _best(s, k)
+                    at, best = part.start + (starts[column] if per_file else column), s[row, column]
+                found.append((row + some.start, at, best))
+                new = file_no[at] != begun
+                high[some] = _raised(high[some], row[new], best[new])
         row, at, best = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int),) * 3
         if per_file:  # a file that lies in two slices counts once, by its better part
             once = _first_of_each(1, row * (len(items) + 1) + file_no[at], -best)
